@@ -60,3 +60,13 @@ def values_differ(a: Column, b: Column) -> Column:
 def search_text_escape(value: Column) -> Column:
     """Escape backslashes and double quotes for use inside a quoted search-text literal."""
     return F.regexp_replace(F.regexp_replace(value, r"\\", r"\\\\"), '"', r'\\"')
+
+
+# Unicode white space, as Python's str.isspace() sees it: the Unicode White_Space characters
+# plus the four ASCII information separators.
+_SPACE = r"[\s\x{1c}-\x{1f}]"
+
+
+def strip_space(text: Column) -> Column:
+    """Text with leading and trailing Unicode white space removed (not only the ASCII space)."""
+    return F.regexp_replace(text, rf"(?U)^{_SPACE}+|{_SPACE}+$", "")

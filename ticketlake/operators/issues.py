@@ -95,7 +95,9 @@ def _explode_elements(readable: DataFrame) -> DataFrame:
     repeat an expensive expression.
     """
     lineage = [*PAGE_KEY, "member", "fetched_at"]
-    x = readable.select(*lineage, "problem_field", F.posexplode("issues").alias("pos", "e"))
+    # posexplode_outer keeps one marker row (pos null) for a readable page with no issues, so
+    # that an empty later version of a page still supersedes an earlier one with issues.
+    x = readable.select(*lineage, "problem_field", F.posexplode_outer("issues").alias("pos", "e"))
     x = x.select(*lineage, "problem_field", "pos", "e", as_object(F.col("e")).alias("m"))
     x = x.select(
         *lineage, "pos", "e", "m", "problem_field",
@@ -224,7 +226,7 @@ def latest_page_versions(elements: DataFrame) -> DataFrame:
     page = Window.partitionBy(*PAGE_KEY)
     latest = elements.withColumn("_latest", F.max("fetched_at").over(page))
     return (
-        latest.where(F.col("fetched_at") == F.col("_latest"))
+        latest.where((F.col("fetched_at") == F.col("_latest")) & F.col("pos").isNotNull())
         .drop("_latest")
         .dropDuplicates([*PAGE_KEY, "pos"])
     )
@@ -270,7 +272,9 @@ def accepted(elements: DataFrame) -> DataFrame:
 
 
 def select_requested_fields(elements: DataFrame) -> DataFrame:
-    return accepted(elements).select("run_id", "member_pos", "start_at", "pos", *REQUESTED_COLUMNS)
+    """Accepted elements reduced to their key and the fourteen requested fields, typed, with
+    their arrival and the searched member; everything else the server sent is dropped."""
+    return accepted(elements).select("run_id", "member_pos", "start_at", "pos", "member", *REQUESTED_COLUMNS)
 
 
 def flatten(elements: DataFrame, link_type: str = BUG_LINK_TYPE) -> DataFrame:
@@ -284,6 +288,7 @@ def flatten(elements: DataFrame, link_type: str = BUG_LINK_TYPE) -> DataFrame:
         "member_pos",
         "start_at",
         "pos",
+        "member",
         F.col("key").alias("ticket_id"),
         F.col("issuetype.name").alias("ticket_type"),
         F.col("status.name").alias("ticket_status"),
@@ -303,7 +308,8 @@ def flatten(elements: DataFrame, link_type: str = BUG_LINK_TYPE) -> DataFrame:
 
 
 def ticket_rows(flat: DataFrame) -> DataFrame:
-    """The fifteen loaded columns in stored-table order, with the arrival columns in front."""
+    """The fifteen loaded columns in stored-table order, with the arrival columns in front and
+    the searched member (used by checks of the server's filtering) behind."""
     return flat.select(
         *ARRIVAL,
         "ticket_id",
@@ -321,6 +327,7 @@ def ticket_rows(flat: DataFrame) -> DataFrame:
         "issuelinks",
         "problem_type",
         F.col("project.name").alias("project"),
+        "member",
     )
 
 
