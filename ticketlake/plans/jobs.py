@@ -161,7 +161,7 @@ def run_summary(facts: DataFrame, elements: DataFrame) -> DataFrame:
     """Per search: pages, failures, bad pages, issues accepted and rejected, tickets, complete."""
     k = ["run_id", "member_pos"]
     p = facts.groupBy(*k).agg(
-        F.first("member").alias("member"),
+        F.min("member").alias("member"),
         F.count(F.lit(1)).alias("pages"),
         F.sum((F.col("status") == "fetch_error").cast("long")).alias("failed_requests"),
         F.sum((F.col("status") == "bad_page").cast("long")).alias("bad_pages"),
@@ -388,3 +388,50 @@ def link_type_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def utc_shifted_dates(spark: SparkSession, root: str) -> DataFrame:
     return reports.utc_shifted_dates(SyncInputs(spark, root).accepted)
+
+
+# ---------------------------------------------------------------- landing and the streaming sync
+
+def land_search_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Land the given pages into a fresh landing area, partitioned by run, and read it back."""
+    from ticketlake.sinks.landing import land_pages, read_landing
+
+    landing = scratch_path(spark, "landing")
+    land_pages(spark, SyncInputs(spark, root).pages, landing)
+    return read_landing(spark, landing)
+
+
+# Files per micro-batch of the streaming jobs: the landing holds one file per run and write task,
+# so this splits a landing of many runs into several micro-batches.
+STREAM_FILES_PER_TRIGGER = 250
+
+
+def streaming_sync(spark: SparkSession, root: str, max_files_per_trigger: int = STREAM_FILES_PER_TRIGGER):
+    """Land the given pages, then run the streaming sync over the landing until it has merged
+    everything; returns the sync whose tables are then read."""
+    from ticketlake.sinks.landing import land_pages
+    from ticketlake.streaming.sync_stream import StreamingSync, run_available
+
+    inp = SyncInputs(spark, root)
+    work = scratch_path(spark, "stream")
+    landing = f"{work}/landing"
+    land_pages(spark, inp.pages, landing)
+    s = StreamingSync(spark, inp.runs, inp.ticket_store, inp.employee_store, f"{work}/state")
+    run_available(s, landing, max_files_per_trigger)
+    return s
+
+
+def stream_ticket_table(spark: SparkSession, root: str) -> DataFrame:
+    return streaming_sync(spark, root).ticket_table()
+
+
+def stream_employee_table(spark: SparkSession, root: str) -> DataFrame:
+    return streaming_sync(spark, root).employee_table()
+
+
+def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return streaming_sync(spark, root).reject_table()
+
+
+def stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return streaming_sync(spark, root).run_summary()
