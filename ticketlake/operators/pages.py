@@ -225,3 +225,47 @@ def page_rejects(pages: DataFrame) -> DataFrame:
         F.col("status").alias("reject_reason"),
         "raw",
     )
+
+
+# DuckDB statements over the stored tables (registered under their table names) stating what
+# three of the reports above return; tests compare the Spark reports with them.
+
+DUPLICATE_LANDED_PAGES_SQL = """
+SELECT run_id, member_pos, start_at, fetched_at, count(*) AS copies
+FROM search_pages
+GROUP BY run_id, member_pos, member, start_at, max_results, fetched_at, landed_at, http_status, body, error
+HAVING count(*) > 1
+"""
+
+LATE_LANDED_PAGES_SQL = """
+WITH landed AS (
+    SELECT DISTINCT p.run_id, p.member_pos, p.start_at, p.fetched_at, p.landed_at, r.project_key
+    FROM search_pages p JOIN sync_runs r ON p.run_id = r.run_id
+)
+SELECT l.run_id, l.member_pos, l.start_at, l.fetched_at, l.landed_at,
+       min(o.run_id) AS overtaken_by,
+       CAST(floor((epoch_us(l.landed_at) - epoch_us(l.fetched_at)) / 1000000.0) AS BIGINT) AS delay
+FROM landed l
+JOIN sync_runs o ON o.project_key = l.project_key AND o.run_id > l.run_id AND o.started_at < l.landed_at
+GROUP BY l.run_id, l.member_pos, l.start_at, l.fetched_at, l.landed_at
+"""
+
+RUN_TIMINGS_SQL = """
+WITH landed AS (
+    SELECT DISTINCT run_id, member_pos, start_at, fetched_at FROM search_pages
+), per_run AS (
+    SELECT run_id, count(DISTINCT member_pos) AS searches, count(*) AS pages,
+           min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+    FROM landed GROUP BY run_id
+), late AS (
+    SELECT run_id, count(*) AS late_rows FROM (""" + LATE_LANDED_PAGES_SQL + """) GROUP BY run_id
+)
+SELECT r.run_id, r.team, r.project_key, r.started_at,
+       coalesce(p.searches, 0) AS searches, coalesce(p.pages, 0) AS pages,
+       p.first_fetch, p.last_fetch,
+       CAST(floor((epoch_us(p.last_fetch) - epoch_us(r.started_at)) / 1000000.0) AS BIGINT) AS seconds,
+       coalesce(l.late_rows, 0) AS late_rows
+FROM sync_runs r
+LEFT JOIN per_run p ON p.run_id = r.run_id
+LEFT JOIN late l ON l.run_id = r.run_id
+"""

@@ -110,3 +110,22 @@ def build_search_requests(runs: DataFrame, members: DataFrame) -> DataFrame:
         F.lit(0).alias("start_at"),
         F.col("page_size").alias("max_results"),
     )
+
+
+# DuckDB statement over sync_runs and team_members stating what build_search_requests returns;
+# tests compare the two.
+BUILD_SEARCH_REQUESTS_SQL = """
+WITH q AS (
+    SELECT r.run_id, m.member_pos, m.member, r.project_key, r.since_date, r.page_size, r.problem_field,
+           replace(replace(m.member, '\\', '\\\\'), '"', '\\"') AS m_q,
+           replace(replace(r.project_key, '\\', '\\\\'), '"', '\\"') AS k_q
+    FROM sync_runs r JOIN team_members m ON m.team = r.team
+)
+SELECT run_id, member_pos, member,
+       '(reporter = "' || m_q || '" or assignee = "' || m_q || '") and project = "' || k_q
+           || '" and created >= ' || strftime(since_date, '%Y-%m-%d') AS jql,
+       ['status', 'issuetype', 'creator', 'assignee', 'reporter', 'labels', 'created', 'due', 'updated',
+        'resolutiondate', 'project', 'resolution', 'issuelinks', problem_field] AS fields,
+       0 AS start_at, page_size AS max_results
+FROM q
+"""
