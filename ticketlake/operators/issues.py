@@ -42,7 +42,10 @@ LINK_TYPE = "array<struct<type: struct<outward: string>, outwardIssue: struct<ke
 
 def page_issues(pages: DataFrame) -> DataFrame:
     """Adds `issues` (ARRAY<VARIANT>, null unless the body is a JSON object holding an issues
-    array) and `total` to landed rows without a transport error."""
+    array) and `total` to landed rows without a transport error.
+
+    Rows whose body holds no issues array are kept (issues null): filtering them here would let
+    the optimizer push the JSON parse below an earlier repartition, into the scan's tasks."""
     doc = parse_json_text(F.col("body"))
     return pages.where(F.col("error").isNull()).select(
         "*",
@@ -94,9 +97,9 @@ def _explode_elements(readable: DataFrame) -> DataFrame:
     object once and then reused; Spark keeps a projection separate when merging it would
     repeat an expensive expression.
     """
-    lineage = [*PAGE_KEY, "member", "fetched_at"]
-    # posexplode_outer keeps one marker row (pos null) for a readable page with no issues, so
-    # that an empty later version of a page still supersedes an earlier one with issues.
+    lineage = [*PAGE_KEY, "member", "fetched_at", "readable"]
+    # posexplode_outer keeps one marker row (pos null) for a page with no issues, so that an
+    # empty later version of a page still supersedes an earlier one with issues.
     x = readable.select(*lineage, "problem_field", F.posexplode_outer("issues").alias("pos", "e"))
     x = x.select(*lineage, "problem_field", "pos", "e", as_object(F.col("e")).alias("m"))
     x = x.select(
@@ -224,10 +227,10 @@ def latest_page_versions(elements: DataFrame) -> DataFrame:
     de-duplication of identical copies reuses the same partitioning.
     """
     page = Window.partitionBy(*PAGE_KEY)
-    latest = elements.withColumn("_latest", F.max("fetched_at").over(page))
+    latest = elements.withColumn("_latest", F.max(F.when(F.col("readable"), F.col("fetched_at"))).over(page))
     return (
         latest.where((F.col("fetched_at") == F.col("_latest")) & F.col("pos").isNotNull())
-        .drop("_latest")
+        .drop("_latest", "readable")
         .dropDuplicates([*PAGE_KEY, "pos"])
     )
 
@@ -244,8 +247,8 @@ def issue_elements(pages: DataFrame, runs: DataFrame, allow_unassigned: bool = F
     Spark broadcasts it only when its measured size is under the broadcast threshold.
     """
     fields = runs.select("run_id", "problem_field")
-    readable = page_issues(pages.join(fields, "run_id", "left")).where(F.col("issues").isNotNull())
-    x = _explode_elements(readable)
+    parsed = page_issues(pages.join(fields, "run_id", "left"))
+    x = _explode_elements(parsed.withColumn("readable", F.col("issues").isNotNull()))
     reason = _reject_reason(allow_unassigned, link_type)
     if raw == "all":
         raw_text = F.to_json(F.col("e"))
@@ -258,6 +261,7 @@ def issue_elements(pages: DataFrame, runs: DataFrame, allow_unassigned: bool = F
         *PAGE_KEY,
         "member",
         "fetched_at",
+        "readable",
         "pos",
         F.when(F.col("m").isNotNull(), as_string(F.col("v_key"))).alias("issue_key"),
         F.col("reason").alias("reject_reason"),

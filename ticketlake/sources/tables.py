@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.schemas import LANDED_PAGE_COLUMNS, LANDED_PAGE_SCHEMA
+from ticketlake.schemas import LANDED_PAGE_COLUMNS, LANDED_PAGE_SCHEMA, PAGE_KEY
 
 
 def table_path(root: str, name: str) -> str:
@@ -16,4 +16,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
     """Landed search pages read with the fixed page schema, never inferred."""
-    return spark.read.schema(LANDED_PAGE_SCHEMA).parquet(path).select(*LANDED_PAGE_COLUMNS)
+    return spread_few_splits(spark, spark.read.schema(LANDED_PAGE_SCHEMA).parquet(path).select(*LANDED_PAGE_COLUMNS))
+
+
+def spread_few_splits(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Spread landed pages over every core when the scan yields fewer splits than cores.
+
+    Parsing the response bodies is the heaviest step of most jobs and runs in the scan's tasks.
+    A few large row groups would leave most cores idle.  Large inputs always come in many splits
+    and are left as they are.  The repartition hashes the page key, so later de-duplication and
+    windows on the page key reuse it instead of shuffling again.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, *PAGE_KEY)
