@@ -1,7 +1,8 @@
 """Reports over the synced ticket and employee tables and over accepted issues.
 
-Team member lists are a small fixed dimension (a few dozen entries), so they are the only input
-broadcast by hint; every other join is left to the planner and adaptive execution.
+No join is broadcast by hint: Spark broadcasts a side only when its measured size is under
+spark.sql.autoBroadcastJoinThreshold (member lists of a few dozen entries always are) and otherwise
+plans a sort-merge join; adaptive execution re-plans on the sizes it observes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +21,8 @@ def open_tickets_per_member(table: DataFrame, members: DataFrame) -> DataFrame:
     """Per member entry: unresolved tickets assigned, reported, and either; zero counts kept.
 
     Each ticket emits its distinct people once with two role flags, tickets of non-members are
-    dropped by a semi join against the broadcast member list, and the counts are summed."""
-    ids = F.broadcast(members.select(F.col("member").alias("person")).distinct())
+    dropped by a semi join against the member list, and the counts are summed."""
+    ids = members.select(F.col("member").alias("person")).distinct()
     roles = table.where(unresolved(F.col("resolution"))).select(
         F.explode(
             F.array_distinct(
@@ -41,7 +42,7 @@ def open_tickets_per_member(table: DataFrame, members: DataFrame) -> DataFrame:
         )
     )
     return (
-        F.broadcast(members.select("team", "member_pos", "member"))
+        members.select("team", "member_pos", "member")
         .join(counts, F.col("member") == F.col("person"), "left")
         .select(
             "team",

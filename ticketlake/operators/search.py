@@ -1,9 +1,11 @@
 """The search: which tickets belong to which member, and the requests that fetch them.
 
 The tracker evaluates the search text on its side; here the same predicates are Spark columns,
-so they also apply to landed data.  Member lists are small and fixed, so they are broadcast; a
-reporter-or-assignee match is written as an equi-join on each ticket's distinct people, which
-plans as a broadcast hash join instead of a nested loop over an OR condition.
+so they also apply to landed data.  A reporter-or-assignee match is written as equi-joins on a
+ticket's people, never as a join on an OR condition, which would plan as a nested loop.  Member
+lists are not broadcast by hint: Spark broadcasts them when their measured size is under
+spark.sql.autoBroadcastJoinThreshold (a few dozen entries always are) and plans a sort-merge
+join otherwise, so an unexpectedly large list cannot exhaust executor memory.
 """
 
 from collections.abc import Iterable
@@ -36,11 +38,12 @@ def filter_created_since(rows: DataFrame, since: str = DEFAULT_SINCE) -> DataFra
 def filter_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Rows some member in `members` (column member) reported or is assigned, each row once.
 
-    Two left equi-joins against the broadcast distinct member ids flag a reporter match and an
-    assignee match; ids are distinct, so no row is repeated and no shuffle is needed."""
+    Two left equi-joins against the distinct member ids flag a reporter match and an assignee
+    match; ids are distinct, so no row is repeated.  With a small member list both joins are
+    broadcast hash joins and the rows are not shuffled."""
     ids = members.select(F.col("member")).distinct()
-    rep = F.broadcast(ids.select(F.col("member").alias("_r"), F.lit(True).alias("_is_r")))
-    asg = F.broadcast(ids.select(F.col("member").alias("_a"), F.lit(True).alias("_is_a")))
+    rep = ids.select(F.col("member").alias("_r"), F.lit(True).alias("_is_r"))
+    asg = ids.select(F.col("member").alias("_a"), F.lit(True).alias("_is_a"))
     flagged = rows.join(rep, F.col("reporter") == F.col("_r"), "left").join(
         asg, F.col("assignee") == F.col("_a"), "left"
     )
@@ -58,7 +61,7 @@ def member_ticket_fanout(tickets: DataFrame, members: DataFrame) -> DataFrame:
     """One row per member entry and ticket the member reported or is assigned.
 
     Each ticket is exploded into its distinct people (one or two), then equi-joined to the
-    broadcast member entries; role tells reporter, assignee or both."""
+    member entries; role tells reporter, assignee or both."""
     people = tickets.select(
         "ticket_id",
         "reporter",
@@ -67,7 +70,7 @@ def member_ticket_fanout(tickets: DataFrame, members: DataFrame) -> DataFrame:
             "member"
         ),
     )
-    entries = F.broadcast(members.select("team", "member_pos", "member"))
+    entries = members.select("team", "member_pos", "member")
     j = people.join(entries, "member")
     is_rep = F.col("reporter") == F.col("member")
     is_asg = F.col("assignee") == F.col("member")
@@ -92,7 +95,7 @@ def build_search_requests(runs: DataFrame, members: DataFrame) -> DataFrame:
 
     Member and project values are quoted, with backslash and double quote escaped, so an id
     cannot change the meaning of the search text."""
-    entries = F.broadcast(members.select("team", "member_pos", "member"))
+    entries = members.select("team", "member_pos", "member")
     j = runs.join(entries, "team")
     m = search_text_escape(F.col("member"))
     k = search_text_escape(F.col("project_key"))
