@@ -12,6 +12,7 @@ CASES = [
     (jobs.late_landed_pages, pages.LATE_LANDED_PAGES_SQL),
     (jobs.run_timings, pages.RUN_TIMINGS_SQL),
     (jobs.build_search_requests, search.BUILD_SEARCH_REQUESTS_SQL),
+    (jobs.paging_gaps, pages.PAGING_GAPS_SQL),
 ]
 
 

@@ -269,3 +269,26 @@ FROM sync_runs r
 LEFT JOIN per_run p ON p.run_id = r.run_id
 LEFT JOIN late l ON l.run_id = r.run_id
 """
+
+PAGING_GAPS_SQL = """
+WITH readable AS (
+    SELECT run_id, member_pos, start_at, fetched_at,
+           json_array_length(CAST(body AS JSON), '$.issues') AS n_issues
+    FROM search_pages
+    WHERE error IS NULL AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+      AND json_type(CAST(body AS JSON), '$.issues') = 'ARRAY'
+), latest AS (
+    SELECT run_id, member_pos, start_at, arg_max(n_issues, fetched_at) AS n_issues
+    FROM readable GROUP BY run_id, member_pos, start_at
+), ordered AS (
+    SELECT run_id, member_pos, start_at,
+           coalesce(lag(start_at + n_issues) OVER (PARTITION BY run_id, member_pos ORDER BY start_at), 0)
+               AS expected_start
+    FROM latest
+)
+SELECT run_id, member_pos, CAST(expected_start AS INTEGER) AS expected_start, CAST(start_at AS INTEGER) AS start_at,
+       CASE WHEN start_at > expected_start THEN 'gap' ELSE 'overlap' END AS kind,
+       CAST(abs(start_at - expected_start) AS INTEGER) AS count
+FROM ordered
+WHERE start_at <> expected_start
+"""
