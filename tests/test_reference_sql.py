@@ -13,6 +13,7 @@ CASES = [
     (jobs.run_timings, pages.RUN_TIMINGS_SQL),
     (jobs.build_search_requests, search.BUILD_SEARCH_REQUESTS_SQL),
     (jobs.paging_gaps, pages.PAGING_GAPS_SQL),
+    (jobs.search_completeness, pages.SEARCH_COMPLETENESS_SQL),
 ]
 
 

@@ -292,3 +292,46 @@ SELECT run_id, member_pos, CAST(expected_start AS INTEGER) AS expected_start, CA
 FROM ordered
 WHERE start_at <> expected_start
 """
+
+SEARCH_COMPLETENESS_SQL = """
+WITH landed AS (
+    SELECT DISTINCT ON (run_id, member_pos, start_at, fetched_at)
+           run_id, member_pos, member, start_at, fetched_at, error, body
+    FROM search_pages
+), flagged AS (
+    SELECT *, error IS NULL AND coalesce(json_valid(body), false) AS valid FROM landed
+), typed AS (
+    SELECT *, coalesce(valid AND json_type(CAST(CASE WHEN valid THEN body END AS JSON)) = 'OBJECT'
+              AND json_type(CAST(CASE WHEN valid THEN body END AS JSON), '$.issues') = 'ARRAY', false) AS readable
+    FROM flagged
+), facts AS (
+    SELECT run_id, member_pos, member, start_at, fetched_at, readable,
+           CASE WHEN readable THEN json_array_length(CAST(body AS JSON), '$.issues') END AS n_issues,
+           CASE WHEN readable THEN TRY_CAST(CAST(body AS JSON) ->> '$.total' AS BIGINT) END AS total,
+           CASE WHEN error IS NOT NULL THEN 'fetch_error'
+                WHEN NOT readable THEN 'bad_page'
+                WHEN json_array_length(CAST(body AS JSON), '$.issues') = 0 THEN 'empty_page'
+                ELSE 'open' END AS status
+    FROM typed
+), ends AS (
+    SELECT run_id, member_pos,
+           arg_max(member, (start_at, fetched_at)) AS member,
+           arg_max(status, (start_at, fetched_at)) AS end_reason
+    FROM facts GROUP BY run_id, member_pos
+), first_readable AS (
+    SELECT run_id, member_pos, arg_min(total, (start_at, fetched_at)) AS reported_total
+    FROM facts WHERE readable GROUP BY run_id, member_pos
+), returned AS (
+    SELECT run_id, member_pos, sum(n_issues) AS returned FROM (
+        SELECT run_id, member_pos, start_at, arg_max(n_issues, fetched_at) AS n_issues
+        FROM facts WHERE readable GROUP BY run_id, member_pos, start_at
+    ) GROUP BY run_id, member_pos
+)
+SELECT e.run_id, e.member_pos, e.member, e.end_reason,
+       CAST(coalesce(r.returned, 0) AS BIGINT) AS returned,
+       f.reported_total,
+       f.reported_total - coalesce(r.returned, 0) AS missing
+FROM ends e
+LEFT JOIN first_readable f ON f.run_id = e.run_id AND f.member_pos = e.member_pos
+LEFT JOIN returned r ON r.run_id = e.run_id AND r.member_pos = e.member_pos
+"""
