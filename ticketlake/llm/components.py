@@ -1,0 +1,42 @@
+"""Connected components of a graph given as links, by alternating star contractions.
+
+Each round points the neighbours of every node at the smallest of them, first those above the node,
+then those below it, until only stars are left.  That takes a number of rounds that grows with the
+logarithm of a component's size, not with its length.  Lineage is cut by a checkpoint in each round.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketlake.sinks.versioned import work_dir
+
+
+def _point_at_smallest(links: DataFrame) -> DataFrame:
+    """For (a, b) rows: each a with the smallest of itself and its b, joined back to the rows."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return links.join(smallest, "a")
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of `links` (a, b), root being the smallest node it reaches.
+
+    Links have no direction and may repeat.  A node that is linked only to itself is left out."""
+    work_dir(links.sparkSession)
+    stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        up = _point_at_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        down = _point_at_smallest(up)
+        stars = (
+            down.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .unionByName(down.select("a", F.col("low").alias("b")))
+            .distinct()
+            .checkpoint()
+        )
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
