@@ -41,10 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     ranks = byte_bpe.load_ranks(spark, queries.rank_file())
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(F.col("text"), ranks).alias("token_ids"))
-    same = byte_bpe.decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    n_tokens = (F.octet_length("token_ids") / 4).cast("long")
-    return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", same.alias("decodes"))
+    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select(
+        "doc_id", "lang", "source", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"),
+    )
 
 
 STAGES = [

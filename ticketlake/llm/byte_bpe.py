@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, run as DuckDB queries inside Spark tasks.
 
 Each task splits its texts into pieces, and a recursive query merges the pieces it has not met
-before.  A piece is a row of token positions.  In every round the rows of each unfinished piece are
-joined with the merge table, and the leftmost pair of lowest rank becomes one token, until no pair
+before.  In every round the token positions of each unfinished piece become rows that are joined with
+the merge table, and the leftmost pair of lowest rank becomes one token, until no pair
 is left.  Decoding joins token ids with the vocabulary and concatenates the bytes by position.
 
 The merge table holds every way to cut a token into two other tokens, so a pair merges exactly when
@@ -37,13 +37,15 @@ ASCII_SPLIT = re.compile(
 LONG_PIECE = 64
 #: Pieces and tokens that one DuckDB query takes; they bound its memory.
 PIECES_PER_QUERY = 50_000
-TOKENS_PER_QUERY = 1_000_000
+TOKENS_PER_QUERY = 500_000
+#: Texts that are split, encoded or decoded together.
+TEXTS_PER_STEP = 500
 #: Encoded pieces that a Python worker remembers before it starts anew.
 REMEMBERED_PIECES = 400_000
 
 MERGE_PIECES = """
 WITH RECURSIVE state(piece, ids, done) AS (
-    SELECT piece, list(token ORDER BY pos), false FROM pieces GROUP BY piece
+    SELECT piece, ids, false FROM pieces
     UNION ALL
     SELECT s.piece,
            CASE WHEN b.best IS NULL THEN s.ids
@@ -63,7 +65,7 @@ SELECT piece, ids FROM state WHERE done
 
 MERGE_LONG_PIECES = """
 WITH RECURSIVE state(piece, ids, done) AS (
-    SELECT piece, list(token ORDER BY pos), false FROM pieces GROUP BY piece
+    SELECT piece, ids, false FROM pieces
     UNION ALL
     (WITH pairs AS (
         SELECT p.piece, spot, merged, one_by_one, min(merged) OVER (PARTITION BY p.piece) AS best
@@ -88,9 +90,10 @@ WITH RECURSIVE state(piece, ids, done) AS (
 SELECT piece, ids FROM state WHERE done
 """
 
+#: One thread aggregates the rows in the order of the subquery, which is sorted only once.
 DECODE = """
-SELECT text, string_agg(letters, '' ORDER BY pos) AS letters
-FROM tokens JOIN vocabulary USING (id) GROUP BY text
+SELECT text, string_agg(letters, '') AS letters
+FROM (SELECT text, letters FROM tokens JOIN vocabulary USING (id) ORDER BY pos) GROUP BY text
 """
 
 
@@ -114,7 +117,7 @@ class Codec:
         self.split = regex.compile(SPLIT_PATTERN)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype="int32")
         self.packed: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB"})
         cuts = [
             (self.ranks[t[:i]], self.ranks[t[i:]], rank)
             for t, rank in self.ranks.items()
@@ -138,18 +141,17 @@ class Codec:
         import numpy as np
 
         raw = [p.encode() for p in pieces]
-        sizes = np.array([len(p) for p in raw])
+        starts = np.cumsum([0, *map(len, raw)], dtype="int32")
+        tokens = self.bytes[np.frombuffer(b"".join(raw), dtype="uint8")]
         self.db.register("pieces", pa.table({
-            "piece": np.repeat(np.arange(len(raw), dtype="int32"), sizes),
-            "pos": np.arange(sizes.sum()),
-            "token": self.bytes[np.frombuffer(b"".join(raw), dtype="uint8")],
+            "piece": np.arange(len(raw), dtype="int32"), "ids": pa.ListArray.from_arrays(starts, tokens),
         }))
-        for batch in self.db.sql(query).to_arrow_reader(10_000):
-            ids = batch.column("ids")
-            values, ends = ids.values.to_numpy().astype("<u4").tobytes(), ids.offsets.to_numpy() * 4
-            for k, piece in enumerate(batch.column("piece").to_pylist()):
-                self.packed[pieces[piece]] = values[ends[k]:ends[k + 1]]
+        merged = self.db.sql(query).to_arrow_table().combine_chunks()
         self.db.unregister("pieces")
+        ids = merged.column("ids").combine_chunks()
+        values, ends = ids.values.to_numpy().astype("<u4").tobytes(), (ids.offsets.to_numpy() * 4).tolist()
+        for piece, start, end in zip(merged.column("piece").to_pylist(), ends, ends[1:]):
+            self.packed[pieces[piece]] = values[start:end]
 
     def _learn(self, pieces: set[str]) -> None:
         """Make `packed` hold the ids of every piece in `pieces`."""
@@ -167,32 +169,31 @@ class Codec:
         for piece in long:
             self._merge([piece], MERGE_LONG_PIECES)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        out: list[bytes] = []
-        for k in range(0, len(texts), 500):
-            split = [(ASCII_SPLIT if t.isascii() else self.split).findall(t) if t else [] for t in texts[k:k + 500]]
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        for k in range(0, len(texts), TEXTS_PER_STEP):
+            step = [t or "" for t in texts[k:k + TEXTS_PER_STEP].to_pylist()]
+            split = [(ASCII_SPLIT if t.isascii() else self.split).findall(t) for t in step]
             self._learn(set().union(*split))
-            out += [b"".join(map(self.packed.__getitem__, pieces)) for pieces in split]
-        return out
+            for pieces in split:
+                yield b"".join(map(self.packed.__getitem__, pieces))
 
-    def decode(self, packed: list[bytes | None]) -> list[bytes]:
+    def decode(self, packed: pa.Array) -> Iterator[bytes]:
         import numpy as np
 
-        out = [b""] * len(packed)
-        sizes = np.array([len(p or b"") // 4 for p in packed])
-        first = 0
-        while first < len(packed):
-            fits = np.searchsorted(np.cumsum(sizes[first:]), TOKENS_PER_QUERY, side="right")
-            last = first + max(1, int(fits))
-            ids = np.frombuffer(b"".join(p or b"" for p in packed[first:last]), dtype="<u4").astype("int32")
-            self.db.register("tokens", pa.table({
-                "text": np.repeat(np.arange(first, last), sizes[first:last]), "pos": np.arange(len(ids)), "id": ids,
-            }))
-            for text, letters in self.db.sql(DECODE).fetchall():
-                out[text] = letters.encode("utf-16-le")[::2]
-            self.db.unregister("tokens")
-            first = last
-        return out
+        for k in range(0, len(packed), TEXTS_PER_STEP):
+            step = [p or b"" for p in packed[k:k + TEXTS_PER_STEP].to_pylist()]
+            text = np.repeat(np.arange(len(step), dtype="int32"), [len(p) // 4 for p in step])
+            ids = np.frombuffer(b"".join(step), dtype="<u4").astype("int32")
+            parts: list[list[bytes]] = [[] for _ in step]
+            for n in range(0, len(ids), TOKENS_PER_QUERY):
+                some = slice(n, n + TOKENS_PER_QUERY)
+                self.db.register("tokens", pa.table({
+                    "text": text[some], "pos": np.arange(len(ids[some]), dtype="int32"), "id": ids[some],
+                }))
+                for t, letters in self.db.sql(DECODE).fetchall():
+                    parts[t].append(letters.encode("utf-16-le")[::2])
+                self.db.unregister("tokens")
+            yield from map(b"".join, parts)
 
 
 _codecs: dict[int, Codec] = {}
@@ -214,7 +215,7 @@ def encode(text: Column, ranks: Broadcast) -> Column:
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(_codec(ranks).encode(batch.to_pylist()), pa.binary())
+            yield pa.array(_codec(ranks).encode(batch), pa.binary())
 
     return F.arrow_udf(encode_batches, "binary")(text)
 
@@ -225,6 +226,20 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(_codec(ranks).decode(batch.to_pylist()), pa.binary())
+            yield pa.array(_codec(ranks).decode(batch), pa.binary())
 
     return F.arrow_udf(decode_batches, "binary")(ids)
+
+
+def round_trip(text: Column, ranks: Broadcast) -> Column:
+    """`encode` and `decode` in one pass, as struct<ids binary, decoded binary>.
+
+    One Python worker does both, with one vocabulary in its memory."""
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = pa.array(_codec(ranks).encode(batch), pa.binary())
+            decoded = pa.array(_codec(ranks).decode(ids), pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "ids binary, decoded binary")(text)

@@ -72,10 +72,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text decoded from them."""
     ranks = byte_bpe.load_ranks(spark, rank_file())
-    encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    docs = read_table(spark, folder, "documents")
+    coded = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
