@@ -21,7 +21,7 @@ from ticketlake.llm.running import running_total
 from ticketlake.sinks.versioned import scratch_path
 
 #: Rows that are permuted together in one task, on average.
-ROWS_PER_BIN = 10_000
+ROWS_PER_BIN = 2_000
 
 
 def draw_counts(rng, quotas, n: int):

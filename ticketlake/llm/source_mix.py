@@ -21,7 +21,7 @@ from ticketlake.sinks.versioned import scratch_path, work_dir
 GOLDEN = (5**0.5 - 1) / 2
 WORDS_PER_BLOCK = 1_000
 #: Documents or slots that one task numbers together, on average.
-ROWS_PER_BIN = 50_000
+ROWS_PER_BIN = 2_000
 
 WORD = "[^ \\t-\\r]+"
 
