@@ -41,7 +41,7 @@ TOKENS_PER_QUERY = 500_000
 #: Texts that are split, encoded or decoded together.
 TEXTS_PER_STEP = 500
 #: Encoded pieces that a Python worker remembers before it starts anew.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 
 MERGE_PIECES = """
 WITH RECURSIVE state(piece, ids, done) AS (
@@ -169,31 +169,33 @@ class Codec:
         for piece in long:
             self._merge([piece], MERGE_LONG_PIECES)
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        for k in range(0, len(texts), TEXTS_PER_STEP):
-            step = [t or "" for t in texts[k:k + TEXTS_PER_STEP].to_pylist()]
-            split = [(ASCII_SPLIT if t.isascii() else self.split).findall(t) for t in step]
-            self._learn(set().union(*split))
-            for pieces in split:
-                yield b"".join(map(self.packed.__getitem__, pieces))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        split = [(ASCII_SPLIT if t.isascii() else self.split).findall(t) if t else [] for t in texts]
+        self._learn(set().union(*split))
+        return [b"".join(map(self.packed.__getitem__, pieces)) for pieces in split]
 
-    def decode(self, packed: pa.Array) -> Iterator[bytes]:
+    def decode(self, packed: list[bytes | None]) -> list[bytes]:
         import numpy as np
 
-        for k in range(0, len(packed), TEXTS_PER_STEP):
-            step = [p or b"" for p in packed[k:k + TEXTS_PER_STEP].to_pylist()]
-            text = np.repeat(np.arange(len(step), dtype="int32"), [len(p) // 4 for p in step])
-            ids = np.frombuffer(b"".join(step), dtype="<u4").astype("int32")
-            parts: list[list[bytes]] = [[] for _ in step]
-            for n in range(0, len(ids), TOKENS_PER_QUERY):
-                some = slice(n, n + TOKENS_PER_QUERY)
-                self.db.register("tokens", pa.table({
-                    "text": text[some], "pos": np.arange(len(ids[some]), dtype="int32"), "id": ids[some],
-                }))
-                for t, letters in self.db.sql(DECODE).fetchall():
-                    parts[t].append(letters.encode("utf-16-le")[::2])
-                self.db.unregister("tokens")
-            yield from map(b"".join, parts)
+        text = np.repeat(np.arange(len(packed), dtype="int32"), [len(p or b"") // 4 for p in packed])
+        ids = np.frombuffer(b"".join(p or b"" for p in packed), dtype="<u4").astype("int32")
+        parts: list[list[bytes]] = [[] for _ in packed]
+        for n in range(0, len(ids), TOKENS_PER_QUERY):
+            some = slice(n, n + TOKENS_PER_QUERY)
+            self.db.register("tokens", pa.table({
+                "text": text[some], "pos": np.arange(len(ids[some]), dtype="int32"), "id": ids[some],
+            }))
+            for t, letters in self.db.sql(DECODE).fetchall():
+                parts[t].append(letters.encode("utf-16-le")[::2])
+            self.db.unregister("tokens")
+        return [b"".join(p) for p in parts]
+
+
+def _steps(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of `batches` in short lists; results of a whole batch would fill the worker's memory."""
+    for batch in batches:
+        for k in range(0, len(batch), TEXTS_PER_STEP):
+            yield batch[k:k + TEXTS_PER_STEP].to_pylist()
 
 
 _codecs: dict[int, Codec] = {}
@@ -214,8 +216,8 @@ def encode(text: Column, ranks: Broadcast) -> Column:
     Special tokens are never produced.  Null and empty texts give an empty value."""
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(_codec(ranks).encode(batch), pa.binary())
+        for texts in _steps(batches):
+            yield pa.array(_codec(ranks).encode(texts), pa.binary())
 
     return F.arrow_udf(encode_batches, "binary")(text)
 
@@ -225,8 +227,8 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
     that the vocabulary lacks add none."""
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(_codec(ranks).decode(batch), pa.binary())
+        for packed in _steps(batches):
+            yield pa.array(_codec(ranks).decode(packed), pa.binary())
 
     return F.arrow_udf(decode_batches, "binary")(ids)
 
@@ -236,10 +238,10 @@ def round_trip(text: Column, ranks: Broadcast) -> Column:
 
     One Python worker does both, with one vocabulary in its memory."""
 
-    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ids = pa.array(_codec(ranks).encode(batch), pa.binary())
-            decoded = pa.array(_codec(ranks).decode(ids), pa.binary())
-            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _steps(batches):
+            ids = _codec(ranks).encode(texts)
+            both = pa.array(ids, pa.binary()), pa.array(_codec(ranks).decode(ids), pa.binary())
+            yield pa.StructArray.from_arrays(both, ["ids", "decoded"])
 
-    return F.arrow_udf(both, "ids binary, decoded binary")(text)
+    return F.arrow_udf(code, "ids binary, decoded binary")(text)

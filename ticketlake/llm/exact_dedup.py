@@ -86,7 +86,8 @@ def drop_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, sa
     )
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", lowest).alias("row_id"))
     rows = rows.withColumn("digest", digest(plain))
-    same = rows["row.doc_id"].eqNullSafe(winners["keep_id"]) & (
+    missing = rows["row.doc_id"].isNull(), winners["keep_id"].isNull()
+    same = ((missing[0] & missing[1]) | ~(missing[0] | missing[1])) & (
         winners["rival_text"].isNull() | (winners["rival_text"] == plain)
     )
     # Numbered by the columns of the join, so that the texts are not shuffled again.

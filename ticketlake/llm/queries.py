@@ -20,7 +20,7 @@ from ticketlake.sources.tables import read_table
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 #: Labelled documents that the toxicity classifier learns from, at most.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 5_000
 
 
 def rank_file() -> str:

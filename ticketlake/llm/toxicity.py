@@ -84,7 +84,7 @@ def fit(
     if len(set(toxic.tolist())) < 2:
         return Model({}, float(np.log(share / (1 - share))))
     # Counted by hash: most features are rare, and a dictionary of them all would be large.
-    mask, counts = 2**22 - 1, np.zeros((2, 2**22))
+    mask, counts = 2**22 - 1, np.zeros((2, 2**22), dtype="float32")
     for text, label in labelled:
         np.add.at(counts[int(label)], [hash(f) & mask for f in text_features(text)], 1)
     sizes = np.array([len(toxic) - toxic.sum(), toxic.sum()])
