@@ -15,9 +15,8 @@ from ticketlake.functions.json import (
     as_array,
     as_object,
     as_string,
-    is_array,
-    is_object,
     is_string,
-    parse_json_text,
+    issue_texts,
+    parse_response,
     present,
 )

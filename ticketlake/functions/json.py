@@ -1,6 +1,7 @@
-"""JSON type tests over Spark VARIANT values.
+"""Search responses as JSON: the response's issues as texts, and type tests over VARIANT values.
 
-Search responses are parsed once into VARIANT, which keeps every JSON type, so a field can be
+Each issue is parsed on its own, so that neither a malformed issue nor a response of any length
+costs the other issues of its page.  Issues become VARIANT values, which keeps every JSON type, so a field can be
 tested for being absent, null, an object, an array or a string before it is read.  Reading a
 field through a typed schema instead would silently turn a number into text or a wrong type into
 null, which would hide malformed issues.
@@ -10,9 +11,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_json_text(text: Column) -> Column:
-    """Parse JSON text into VARIANT; text that is not JSON gives null."""
-    return F.try_parse_json(text)
+def parse_response(body: Column) -> Column:
+    """struct<issues: array<string>, total: string> of a response that is one JSON object, else null.
+
+    issues is null unless the object holds an array of that name.  Read as the only element of an
+    array, the body cannot be followed by other text."""
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<issues: array<string>, total: string>>")
+    return F.when(F.size(listed) == 1, F.element_at(listed, 1))
+
+
+def issue_texts(body: Column, issues: Column) -> Column:
+    """The JSON text of each element of a parsed response's issues.
+
+    Parsing has taken the quotes off elements that are strings.  Where there may be any, the types
+    are read from the whole body."""
+    strings = F.exists(issues, lambda x: x.isNull() | ~x.startswith("{")) | body.contains('"{')
+    typed = F.try_variant_get(F.try_parse_json(body), "$.issues", "array<variant>")
+    return F.coalesce(F.when(strings, F.transform(typed, lambda x: F.to_json(x))), issues)
 
 
 def absent(v: Column) -> Column:
@@ -24,9 +39,9 @@ def present(v: Column) -> Column:
     return ~absent(v)
 
 
-def as_object(v: Column) -> Column:
-    """The value as a map of member name to VARIANT, or null when it is not a JSON object."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
+def as_object(v: Column, *members: str) -> Column:
+    """The named members of a JSON object as a struct of VARIANTs, or null for any other value."""
+    return F.try_variant_get(v, "$", f"struct<{', '.join(f'{m}: variant' for m in members)}>")
 
 
 def as_array(v: Column) -> Column:
@@ -39,14 +54,6 @@ def as_string(v: Column) -> Column:
     return F.when(is_string(v), F.variant_get(v, "$", "string"))
 
 
-def is_object(v: Column) -> Column:
-    return as_object(v).isNotNull()
-
-
-def is_array(v: Column) -> Column:
-    return as_array(v).isNotNull()
-
-
 def is_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
 

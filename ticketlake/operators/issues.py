@@ -1,11 +1,10 @@
 """From landed search responses to validated, typed issue elements and ticket rows.
 
-Each landed response is parsed once into VARIANT.  Every element of its `issues` array is
-validated and projected to the requested fields on the map side, inside the row, so the raw
-response text (often carrying long unrequested fields) never crosses a shuffle.  The only shuffle
-is on the page key, to keep one version of each page: identical landed copies count once, and of
-several readable responses for the same (run, member, offset) the latest fetched wins.  The
-grouped value is one page's element array, bounded by the page size, never an unbounded group.
+Each landed response is split into the texts of its issues, and each issue is parsed, validated and
+projected to the requested fields on its own, on the map side.  The raw response text (often
+carrying long unrequested fields) never crosses a shuffle.  The only shuffle is on the page key, to
+keep one version of each page: identical landed copies count once, and of several readable
+responses for the same (run, member, offset) the latest fetched wins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,14 +22,13 @@ from ticketlake.functions.json import (
     as_array,
     as_object,
     as_string,
-    is_array,
-    is_object,
     is_string,
-    parse_json_text,
+    issue_texts,
+    parse_response,
     present,
     wrong_type,
 )
-from ticketlake.schemas import ARRIVAL, BUG_LINK_TYPE, PAGE_KEY, TICKET_COLUMNS
+from ticketlake.schemas import ARRIVAL, BUG_LINK_TYPE, PAGE_KEY
 
 PEOPLE = ["creator", "assignee", "reporter"]
 DATE_FIELDS = ["created", "due", "updated", "resolutiondate"]
@@ -41,17 +39,10 @@ LINK_TYPE = "array<struct<type: struct<outward: string>, outwardIssue: struct<ke
 
 
 def page_issues(pages: DataFrame) -> DataFrame:
-    """Adds `issues` (ARRAY<VARIANT>, null unless the body is a JSON object holding an issues
-    array) and `total` to landed rows without a transport error.
-
-    Rows whose body holds no issues array are kept (issues null): filtering them here would let
-    the optimizer push the JSON parse below an earlier repartition, into the scan's tasks."""
-    doc = parse_json_text(F.col("body"))
-    return pages.where(F.col("error").isNull()).select(
-        "*",
-        F.try_variant_get(doc, "$.issues", "array<variant>").alias("issues"),
-        F.try_variant_get(doc, "$.total", "bigint").alias("total"),
-    )
+    """Adds `issues` (the JSON text of each issue, null unless the body is a JSON object holding an
+    issues array) to landed rows without a transport error."""
+    parsed = pages.where(F.col("error").isNull()).withColumn("issues", parse_response(F.col("body"))["issues"])
+    return parsed.withColumn("issues", issue_texts(F.col("body"), F.col("issues")))
 
 
 def _object_bad(v: Column, obj: Column, leaves) -> Column:
@@ -93,34 +84,27 @@ TYPED = {
 def _explode_elements(readable: DataFrame) -> DataFrame:
     """One row per issue element, with each read field pulled out as its own VARIANT column.
 
-    The work is split over several projections so that every JSON value is converted to an
-    object once and then reused; Spark keeps a projection separate when merging it would
-    repeat an expensive expression.
+    The work is split over several projections so that every JSON value is read once and then
+    reused; Spark keeps a projection separate when merging it would repeat an expensive expression.
     """
     lineage = [*PAGE_KEY, "member", "fetched_at", "readable"]
+    fields = [c for c in REQUESTED_COLUMNS if c not in ("key", "problem")]
     # posexplode_outer keeps one marker row (pos null) for a page with no issues, so that an
     # empty later version of a page still supersedes an earlier one with issues.
-    x = readable.select(*lineage, "problem_field", F.posexplode_outer("issues").alias("pos", "e"))
-    x = x.select(*lineage, "problem_field", "pos", "e", as_object(F.col("e")).alias("m"))
-    x = x.select(
-        *lineage, "pos", "e", "m", "problem_field",
-        F.col("m")["key"].alias("v_key"),
-        F.col("m")["fields"].alias("v_fields"),
-        as_object(F.col("m")["fields"]).alias("f"),
+    x = readable.select(*lineage, "problem_field", F.posexplode_outer("issues").alias("pos", "text"))
+    x = x.select("*", as_object(F.try_parse_json("text"), "key", "fields").alias("m"))
+    x = x.select("*", F.col("m")["key"].alias("v_key"), F.col("m")["fields"].alias("v_fields")).withColumn(
+        "f", as_object(F.col("v_fields"), *fields)
     )
-    names = REQUESTED_FIELDS_READ
+    problem_path = F.concat(F.lit("$['"), F.col("problem_field"), F.lit("']"))
     x = x.select(
-        *lineage, "pos", "e", "m", "v_key", "v_fields", "f",
-        *[F.col("f")[n].alias(f"v_{n}") for n in names],
-        F.col("f")[F.col("problem_field")].alias("v_problem"),
+        "*",
+        *[F.col("f")[n].alias(f"v_{n}") for n in fields],
+        F.when(F.col("f").isNotNull(), F.try_variant_get("v_fields", problem_path, "variant")).alias("v_problem"),
     )
-    objects = [as_object(F.col(f"v_{n}")).alias(f"o_{n}") for n in OBJECT_FIELDS]
+    objects = [as_object(F.col(f"v_{n}"), *leaves).alias(f"o_{n}") for n, leaves in OBJECT_FIELDS.items()]
     links = F.transform(
-        as_array(F.col("v_issuelinks")),
-        lambda l: F.struct(
-            l.alias("v"),
-            as_object(l).alias("o"),
-        ),
+        as_array(F.col("v_issuelinks")), lambda l: F.struct(l.alias("v"), as_object(l, "type", "outwardIssue").alias("o"))
     )
     x = x.select("*", *objects, as_array(F.col("v_labels")).alias("a_labels"), links.alias("a_links"))
     return x.withColumn(
@@ -131,20 +115,14 @@ def _explode_elements(readable: DataFrame) -> DataFrame:
                 l["v"].alias("v"),
                 l["o"].alias("o"),
                 l["o"]["type"].alias("v_type"),
-                as_object(l["o"]["type"]).alias("o_type"),
+                as_object(l["o"]["type"], "outward").alias("o_type"),
                 l["o"]["outwardIssue"].alias("v_out"),
-                as_object(l["o"]["outwardIssue"]).alias("o_out"),
+                as_object(l["o"]["outwardIssue"], "key").alias("o_out"),
             ),
         ),
     )
 
 
-REQUESTED_FIELDS_READ = [
-    "issuetype", "status", "creator", "assignee", "reporter", "labels", "created", "due",
-    "updated", "resolutiondate", "project", "resolution", "issuelinks",
-]
-
-
 def _reject_reason(allow_unassigned: bool, link_type: str) -> Column:
     """The first reason an issue element cannot become a ticket row, or null when it can.
 
@@ -251,9 +229,9 @@ def issue_elements(pages: DataFrame, runs: DataFrame, allow_unassigned: bool = F
     x = _explode_elements(parsed.withColumn("readable", F.col("issues").isNotNull()))
     reason = _reject_reason(allow_unassigned, link_type)
     if raw == "all":
-        raw_text = F.to_json(F.col("e"))
+        raw_text = F.col("text")
     elif raw == "rejected":
-        raw_text = F.when(F.col("reason").isNotNull(), F.to_json(F.col("e")))
+        raw_text = F.when(F.col("reason").isNotNull(), F.col("text"))
     else:
         raw_text = F.lit(None).cast("string")
     x = x.select("*", reason.alias("reason"))
@@ -355,7 +333,3 @@ def unpivot_people(elements: DataFrame) -> DataFrame:
 def distinct_pairs(people: DataFrame) -> DataFrame:
     """Distinct (employee_id, employee_name) pairs; partial aggregation collapses repeats map-side."""
     return people.select("employee_id", "employee_name").distinct()
-
-
-def ticket_columns() -> list:
-    return list(TICKET_COLUMNS)

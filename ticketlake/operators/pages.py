@@ -2,14 +2,13 @@
 
 Every report here works on a narrow per-row projection (`page_facts`): the body is parsed once
 on the map side and reduced to a few flags and counts, so only small rows cross a shuffle.  The
-body text itself is shuffled only where a report must return it (bad-page rejects) or compare it
-(exact duplicate detection).
+body text itself is shuffled only where a report must return it (bad-page rejects).
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.json import parse_json_text
+from ticketlake.functions.json import parse_response
 from ticketlake.schemas import LANDED_PAGE_COLUMNS, LANDED_ROW_KEY
 
 SEARCH_KEY = ["run_id", "member_pos"]
@@ -23,8 +22,8 @@ def page_facts(pages: DataFrame, keep_body: bool = False) -> DataFrame:
     issues).  Rows equal in the landed-row key are copies of one response, so de-duplicating on
     that key after the projection keeps the shuffle narrow.
     """
-    doc = parse_json_text(F.col("body"))
-    issues = F.try_variant_get(doc, "$.issues", "array<variant>")
+    pages = pages.withColumn("doc", parse_response(F.col("body")))
+    issues = F.col("doc.issues")
     n = F.size(issues)
     status = (
         F.when(F.col("error").isNotNull(), F.lit("fetch_error"))
@@ -40,7 +39,7 @@ def page_facts(pages: DataFrame, keep_body: bool = False) -> DataFrame:
         "landed_at",
         status.alias("status"),
         F.when(F.col("error").isNull() & issues.isNotNull(), n).alias("n_issues"),
-        F.when(F.col("error").isNull() & issues.isNotNull(), F.try_variant_get(doc, "$.total", "bigint")).alias(
+        F.when(F.col("error").isNull() & issues.isNotNull(), F.col("doc.total").try_cast("bigint")).alias(
             "total"
         ),
         *([raw.alias("raw")] if keep_body else []),
@@ -58,16 +57,10 @@ def distinct_landed(pages: DataFrame) -> DataFrame:
 
 
 def duplicate_landed_pages(pages: DataFrame) -> DataFrame:
-    """Groups of landed rows equal in every column (nulls equal) that occur more than once.
+    """Groups of copies of one landed row that occur more than once.
 
-    Grouping on all columns compares bodies exactly; partial aggregation folds copies that sit in
-    the same input split before the shuffle."""
-    return (
-        pages.groupBy(*LANDED_PAGE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select("run_id", "member_pos", "start_at", "fetched_at", "copies")
-    )
+    Rows that are equal in the landed-row key are copies, so no response text is read."""
+    return pages.groupBy(*LANDED_ROW_KEY).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def latest_readable(facts: DataFrame) -> DataFrame:
@@ -155,26 +148,29 @@ def retry_plan(facts: DataFrame, runs: DataFrame) -> DataFrame:
 def late_landed_pages(facts: DataFrame, runs: DataFrame) -> DataFrame:
     """Landed rows that arrived after a later run of the same project had started.
 
-    The rows join the runs of their own project on project_key (a handful of runs per project),
-    with the later-start condition evaluated inside that equi-join."""
-    r = runs.select("run_id", "project_key")
-    later = runs.select(
-        F.col("project_key"), F.col("run_id").alias("later_run"), F.col("started_at").alias("later_start")
+    Within a project, later runs have higher ids.  The run that overtook a row is the lowest later
+    one that had started, so only later runs that start before every run between them and the
+    row's own can be it.  Each run gets that short list, ordered by id, and a row takes the first
+    that fits."""
+    project = Window.partitionBy("project_key").orderBy("run_id")
+    starts = F.collect_list(F.struct("run_id", "started_at")).over(
+        project.rowsBetween(1, Window.unboundedFollowing)
     )
-    rows = facts.select(*LANDED_ROW_KEY, "landed_at").join(r, "run_id")
-    cond = (
-        (rows["project_key"] == later["project_key"])
-        & (later["later_run"] > rows["run_id"])
-        & (later["later_start"] < rows["landed_at"])
+    earliest = F.aggregate(
+        starts,
+        F.array().cast("array<struct<run_id: bigint, started_at: timestamp>>"),
+        lambda found, r: F.when(
+            (F.size(found) == 0) | (r["started_at"] < F.try_element_at(found, F.lit(-1))["started_at"]),
+            F.array_append(found, r),
+        ).otherwise(found),
     )
-    late = rows.join(later, cond).groupBy(*LANDED_ROW_KEY, "landed_at").agg(
-        F.min("later_run").alias("overtaken_by")
-    )
-    return late.select(
-        "run_id",
-        "member_pos",
-        "start_at",
-        "fetched_at",
+    later = runs.select("run_id", earliest.alias("later"))
+    rows = facts.select(*LANDED_ROW_KEY, "landed_at").join(later, "run_id")
+    overtaken = F.filter("later", lambda r: r["started_at"] < F.col("landed_at"))
+    return rows.withColumn("overtaken_by", F.try_element_at(overtaken, F.lit(1))["run_id"]).where(
+        F.col("overtaken_by").isNotNull()
+    ).select(
+        *LANDED_ROW_KEY,
         "landed_at",
         "overtaken_by",
         F.floor(

@@ -186,11 +186,10 @@ TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}$"
 def utc_date(text: Column) -> Column:
     """The UTC calendar date of a yyyy-MM-ddTHH:mm:ss.SSS±hhmm text, independent of the
     session time zone: the local wall time minus the written offset."""
-    local = F.try_to_timestamp(F.substring(text, 1, 23), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))
+    local = F.substring(text, 1, 23).try_cast("timestamp_ntz")
     sign = F.when(F.substring(text, 24, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = sign * (F.substring(text, 25, 2).cast("int") * 60 + F.substring(text, 27, 2).cast("int"))
-    utc = F.timestamp_add("MINUTE", -minutes, local)
-    return F.to_date(F.date_format(utc, "yyyy-MM-dd"))
+    return (local - F.make_dt_interval(mins=minutes)).cast("date")
 
 
 def utc_shifted_dates(elements: DataFrame) -> DataFrame:
@@ -227,3 +226,37 @@ def server_filter_disagreements(rows: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "member_pos", "start_at", "pos", "ticket_id", F.explode(reasons).alias("reason"), "created_date",
         "since_date",
     )
+
+
+def backlog_by_month(tickets: DataFrame) -> DataFrame:
+    """Per project and month with any change: tickets created, resolved, and still open at its end.
+
+    Every ticket counts once in the month it was created and once in the month it was resolved.  A
+    ticket resolved before its creation date was never open, so it leaves in the month it came."""
+    end = F.greatest("created_date", "resolved_date")
+    changes = tickets.select("project", F.inline(F.array(
+        F.struct(F.col("created_date").alias("day"), F.lit(1).alias("c"), F.lit(0).alias("r"), F.lit(1).alias("o")),
+        F.struct(F.col("resolved_date").alias("day"), F.lit(0).alias("c"), F.lit(1).alias("r"), F.lit(0).alias("o")),
+        F.struct(F.when(F.col("created_date").isNotNull() & F.col("resolved_date").isNotNull(), end).alias("day"),
+                 F.lit(0).alias("c"), F.lit(0).alias("r"), F.lit(-1).alias("o")),
+    ))).where("day IS NOT NULL")
+    monthly = changes.groupBy("project", F.trunc("day", "month").alias("month")).agg(
+        F.sum("c").alias("created"), F.sum("r").alias("resolved"), F.sum("o").alias("change")
+    )
+    so_far = Window.partitionBy("project").orderBy("month")
+    return monthly.select("project", "month", "created", "resolved", F.sum("change").over(so_far).alias("open_at_end"))
+
+
+BACKLOG_BY_MONTH_SQL = """
+WITH months AS (
+    SELECT DISTINCT project, date_trunc('month', day)::DATE AS month
+    FROM (SELECT project, unnest([created_date, resolved_date]) AS day FROM tickets) WHERE day IS NOT NULL
+)
+SELECT m.project, m.month,
+       count(*) FILTER (date_trunc('month', t.created_date) = m.month) AS created,
+       count(*) FILTER (date_trunc('month', t.resolved_date) = m.month) AS resolved,
+       count(*) FILTER (t.created_date <= last_day(m.month)
+                        AND (t.resolved_date IS NULL OR t.resolved_date > last_day(m.month))) AS open_at_end
+FROM months m JOIN tickets t ON t.project IS NOT DISTINCT FROM m.project
+GROUP BY m.project, m.month
+"""

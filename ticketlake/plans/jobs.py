@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import graph, history, merge, pages, reports, search
 from ticketlake.plans.inputs import SyncInputs, first_team
-from ticketlake.plans.sync import SyncTargets, rejects, sync
+from ticketlake.plans.sync import SyncTargets, sync
 from ticketlake.schemas import ARRIVAL, TICKET_COLUMNS
 from ticketlake.sinks.versioned import scratch_path
 
@@ -137,18 +137,20 @@ def run_timings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_rejects(spark: SparkSession, root: str) -> DataFrame:
-    inp = SyncInputs(spark, root)
-    return rejects(inp.pages, inp.all_elements)
+    """Run the batch sync into a fresh folder and return the written quarantine table."""
+    targets, _ = _sync_into_scratch(spark, SyncInputs(spark, root), "sync")
+    return targets.reject_table()
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     inp = SyncInputs(spark, root)
-    rej = rejects(inp.pages, inp.all_elements)
-    key = F.when(F.col("pos").isNotNull(), F.get_json_object(F.col("raw"), "$.key"))
-    return rej.groupBy("reject_reason").agg(
+    failed = inp.facts.where(F.col("status").isin("fetch_error", "bad_page"))
+    pages = failed.select(F.col("status").alias("reject_reason"), "run_id", F.lit(None).cast("string").alias("issue_key"))
+    issues = inp.all_elements.where(F.col("reject_reason").isNotNull()).select("reject_reason", "run_id", "issue_key")
+    return pages.unionByName(issues).groupBy("reject_reason").agg(
         F.count(F.lit(1)).alias("rejects"),
         F.count_distinct("run_id").alias("runs"),
-        F.count_distinct(key).alias("tickets"),
+        F.count_distinct("issue_key").alias("tickets"),
     )
 
 
@@ -386,6 +388,10 @@ def link_type_variants(spark: SparkSession, root: str) -> DataFrame:
     return reports.link_type_variants(SyncInputs(spark, root).accepted)
 
 
+def backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.backlog_by_month(SyncInputs(spark, root).ticket_table)
+
+
 def utc_shifted_dates(spark: SparkSession, root: str) -> DataFrame:
     return reports.utc_shifted_dates(SyncInputs(spark, root).accepted)
 
@@ -397,7 +403,9 @@ def land_search_pages(spark: SparkSession, root: str) -> DataFrame:
     from ticketlake.sinks.landing import land_pages, read_landing
 
     landing = scratch_path(spark, "landing")
-    land_pages(spark, SyncInputs(spark, root).pages, landing)
+    pages = SyncInputs(spark, root).pages
+    land_pages(spark, pages, landing)
+    land_pages(spark, pages.where(F.col("run_id") == pages.agg(F.max("run_id")).first()[0]), landing)  # a replay adds nothing
     return read_landing(spark, landing)
 
 

@@ -2,7 +2,7 @@
 
 Order of writes follows the load it replaces: rejects, then the employee table, then the ticket
 table, each as a new complete version (see `VersionedTable`).  Validated elements are persisted
-once and feed all three writes, so the landed pages are parsed a single time per run.
+once and feed all three writes; only the page rejects read the landed pages again.
 
 `strict=True` checks every page and issue before any write and writes nothing when one would be
 rejected, as a one-shot load that must not be partial.
@@ -54,6 +54,9 @@ class SyncTargets:
     def employee_table(self, version: int | None = None) -> DataFrame:
         return self.employees.read(version, EMPLOYEE_SCHEMA)
 
+    def reject_table(self, version: int | None = None) -> DataFrame:
+        return self.rejects.read(version, REJECT_SCHEMA)
+
 
 @dataclass
 class SyncResult:
@@ -109,7 +112,3 @@ def _write(table: VersionedTable, df: DataFrame, version: int, cluster_by=None):
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     table.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), version, cluster_by=cluster_by)
     return obs.get["rows"]
-
-
-def empty_rejects(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REJECT_SCHEMA)

@@ -8,7 +8,6 @@ one is complete.  Readers take the highest complete version.  One writer per tab
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 
@@ -39,12 +38,14 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    On a cluster it must be set to storage every executor reaches.  Only when it is unset (local
-    runs and tests) is a fresh local temporary folder taken and recorded in the session."""
+    On a cluster it must be set to storage every executor reaches.  Only a local session may leave it
+    unset; a fresh temporary folder is then taken and recorded in the session."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         d = tempfile.mkdtemp(prefix="ticketlake-")
@@ -102,16 +103,3 @@ class VersionedTable:
             df = df.repartition(*cluster_by).sortWithinPartitions(*cluster_by)
         df.write.mode("overwrite").parquet(self.path(version))
         return self.path(version)
-
-    def next_version(self) -> int:
-        v = self.latest()
-        return 0 if v is None else v + 1
-
-
-def local_path(path: str) -> str:
-    """A plain file-system path for a file: URI or path (used for embedded databases)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

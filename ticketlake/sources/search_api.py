@@ -71,7 +71,7 @@ def _issue_count(text: str):
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def page_search(req, base_url: str, transport: Transport, headers: dict, retries: int, timeout: float) -> Iterator[dict]:
