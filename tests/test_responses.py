@@ -104,3 +104,18 @@ def test_backlog_counts_each_month(spark):
         db.register("tickets", tickets.toArrow())
         expected = db.sql(BACKLOG_BY_MONTH_SQL).fetchall()
     assert sorted(map(str, map(tuple, backlog_by_month(tickets).collect()))) == sorted(map(str, expected))
+
+
+def test_a_strict_sync_without_rejects_loads(spark, runs, tmp_path):
+    from ticketlake.plans.sync import SyncTargets, sync
+    from ticketlake.schemas import EMPLOYEE_SCHEMA, TICKET_SCHEMA
+
+    now = datetime(2025, 1, 1)
+    bodies = [f'{{"issues":[{A},{B}]}}', '{"issues":[]}']
+    pages = spark.createDataFrame([(1, 0, "A", k, 50, now, now, 200, b, None) for k, b in enumerate(bodies)], LANDED_PAGE_SCHEMA)
+    tickets, people = spark.createDataFrame([], TICKET_SCHEMA), spark.createDataFrame([], EMPLOYEE_SCHEMA)
+    targets = SyncTargets(spark, str(tmp_path / "sync"))
+    result = sync(spark, pages, runs, tickets, people, targets, version=0, strict=True)
+    assert result.loaded and result.rows_written == {"rejects": 0, "employee": 1, "ticket": 2}
+    assert {r["ticket_id"] for r in targets.ticket_table().collect()} == {"P-1", "P-2"}
+    assert targets.reject_table().count() == 0

@@ -10,11 +10,10 @@ rejected, as a one-shot load that must not be partial.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import issues as I
@@ -106,9 +105,9 @@ def sync(
 
 
 def _write(table: VersionedTable, df: DataFrame, version: int, cluster_by=None):
-    """Write one version, counting its rows on the way; None when it already existed."""
+    """Write one version and count its rows, which Parquet keeps in its footers; None when it
+    already existed."""
     if table.has(version):
         return None
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    table.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), version, cluster_by=cluster_by)
-    return obs.get["rows"]
+    table.write(df, version, cluster_by=cluster_by)
+    return table.read(version).count()
