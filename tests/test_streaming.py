@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ticketlake.plans import jobs
+from ticketlake.operators.issues import issue_elements
+from ticketlake.operators.pages import page_facts, run_summary
 from ticketlake.plans.inputs import SyncInputs
+from ticketlake.plans.sync import SyncTargets, sync
 from ticketlake.sinks.landing import land_pages, read_landing
 from ticketlake.sinks.versioned import scratch_path
+from ticketlake.sources.tables import read_landed_pages, table_path
 from ticketlake.streaming.sync_stream import StreamingSync
 
 
@@ -90,5 +94,46 @@ def test_each_run_its_own_batch(spark, odd, batch_tables):
 
 def test_stream_over_landing(spark, odd, batch_tables):
     s = jobs.streaming_sync(spark, odd, max_files_per_trigger=60)
-    assert len(s.tickets.versions()) > 2
+    assert len(s.tickets.changes.committed()) >= 2
     _assert_equals_batch(s, batch_tables)
+
+    lag = s.landing_lag().orderBy("batch_id").collect()
+    pages = SyncInputs(spark, odd).pages
+    assert sum(r["pages"] for r in lag) == pages.count()
+    bounds = pages.agg(F.min("landed_at"), F.max("landed_at")).first()
+    assert (min(r["first_landed_at"] for r in lag), max(r["last_landed_at"] for r in lag)) == tuple(bounds)
+    assert [r["merged_at"] for r in lag] == sorted({r["merged_at"] for r in lag})
+    for r in lag:
+        assert r["min_wait"] <= r["mean_wait"] <= r["max_wait"]
+        assert r["max_wait"] == pytest.approx((r["merged_at"] - r["first_landed_at"]).total_seconds())
+
+
+@pytest.mark.parametrize("second_first", [False, True])
+def test_pages_answered_again(spark, odd, second_first):
+    """Whichever answer is merged first, the later fetched one counts and the other leaves no trace."""
+    inp, s = _sync(spark, odd, "stream-again")
+    again = read_landed_pages(spark, table_path(odd, "refetched_pages"))
+    batches = [inp.pages, again.where("start_at = 0"), again.where("start_at > 0"), again]
+    for b, pages in enumerate(reversed(batches) if second_first else batches):
+        s.process(pages, b)
+    targets = SyncTargets(spark, scratch_path(spark, "batch-again"))
+    both = inp.pages.unionByName(again)
+    sync(spark, both, inp.runs, inp.ticket_store, inp.employee_store, targets, version=0)
+    assert rows(s.ticket_table()) == rows(targets.ticket_table())
+    assert rows(s.employee_table()) == rows(targets.employee_table())
+    assert rows(s.reject_table()) == rows(targets.reject_table())
+    elements = issue_elements(both, inp.runs)
+    assert rows(s.run_summary()) == rows(run_summary(page_facts(both), elements))
+
+
+def test_a_batch_writes_only_what_it_changes(spark, odd):
+    inp, s = _sync(spark, odd, "stream-changes")
+    s.tickets.merge_every = 2
+    one_run = inp.pages.where(F.col("run_id") == inp.pages.agg(F.min("run_id")).first()[0])
+    s.process(one_run, 0)
+    named = issue_elements(one_run, inp.runs).where("reject_reason IS NULL").select("issue_key").distinct().count()
+    assert s.tickets.changes.read_one(0).count() == named < s.ticket_table().count()
+    before = rows(s.ticket_table())
+    s.process(one_run, 1)
+    assert list(s.tickets.whole.committed()) == [-1, 1]
+    assert rows(s.ticket_table()) == before

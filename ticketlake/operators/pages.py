@@ -207,10 +207,42 @@ def run_timings(facts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def run_summary(facts: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per search: pages, failures, bad pages, issues accepted and rejected, tickets, complete."""
+    k = SEARCH_KEY
+    p = facts.groupBy(*k).agg(
+        F.min("member").alias("member"),
+        F.count(F.lit(1)).alias("pages"),
+        F.sum((F.col("status") == "fetch_error").cast("long")).alias("failed_requests"),
+        F.sum((F.col("status") == "bad_page").cast("long")).alias("bad_pages"),
+        F.bool_or(F.col("status") == "empty_page").alias("has_empty"),
+    )
+    e = elements.groupBy(*k).agg(
+        F.count(F.lit(1)).alias("issues"),
+        F.sum(F.col("reject_reason").isNull().cast("long")).alias("accepted"),
+        F.sum(F.col("reject_reason").isNotNull().cast("long")).alias("rejected"),
+        F.count_distinct(F.when(F.col("reject_reason").isNull(), F.col("issue_key"))).alias("tickets"),
+    )
+    j = p.join(e, k, "left")
+    return j.select(
+        *k,
+        "member",
+        "pages",
+        "failed_requests",
+        "bad_pages",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("issues", "accepted", "rejected", "tickets")],
+        (F.col("has_empty") & (F.col("bad_pages") == 0)).alias("complete"),
+    )
+
+
 def page_rejects(pages: DataFrame) -> DataFrame:
     """One reject per distinct landed row that failed: fetch_error (raw = error text) or bad_page
     (raw = body).  Raw text is kept only for failed rows, before the de-duplicating shuffle."""
-    facts = page_facts(pages, keep_body=True)
+    return failed_pages(page_facts(pages, keep_body=True))
+
+
+def failed_pages(facts: DataFrame) -> DataFrame:
+    """The rejects among page facts that carry their raw text."""
     return facts.where(F.col("status").isin("fetch_error", "bad_page")).select(
         "run_id",
         "member_pos",

@@ -15,6 +15,7 @@ from ticketlake.plans.inputs import SyncInputs, first_team
 from ticketlake.plans.sync import SyncTargets, sync
 from ticketlake.schemas import ARRIVAL, TICKET_COLUMNS
 from ticketlake.sinks.versioned import scratch_path
+from ticketlake.sources.tables import read_landed_pages, table_path
 
 ROW_COLUMNS = [*ARRIVAL, *TICKET_COLUMNS]
 
@@ -156,35 +157,7 @@ def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_run_summary(spark: SparkSession, root: str) -> DataFrame:
     inp = SyncInputs(spark, root)
-    return run_summary(inp.facts, inp.all_elements)
-
-
-def run_summary(facts: DataFrame, elements: DataFrame) -> DataFrame:
-    """Per search: pages, failures, bad pages, issues accepted and rejected, tickets, complete."""
-    k = ["run_id", "member_pos"]
-    p = facts.groupBy(*k).agg(
-        F.min("member").alias("member"),
-        F.count(F.lit(1)).alias("pages"),
-        F.sum((F.col("status") == "fetch_error").cast("long")).alias("failed_requests"),
-        F.sum((F.col("status") == "bad_page").cast("long")).alias("bad_pages"),
-        F.bool_or(F.col("status") == "empty_page").alias("has_empty"),
-    )
-    e = elements.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("issues"),
-        F.sum(F.col("reject_reason").isNull().cast("long")).alias("accepted"),
-        F.sum(F.col("reject_reason").isNotNull().cast("long")).alias("rejected"),
-        F.count_distinct(F.when(F.col("reject_reason").isNull(), F.col("issue_key"))).alias("tickets"),
-    )
-    j = p.join(e, k, "left")
-    return j.select(
-        *k,
-        "member",
-        "pages",
-        "failed_requests",
-        "bad_pages",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("issues", "accepted", "rejected", "tickets")],
-        (F.col("has_empty") & (F.col("bad_pages") == 0)).alias("complete"),
-    )
+    return pages.run_summary(inp.facts, inp.all_elements)
 
 
 def flow_compatible_ticket_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +300,7 @@ def employee_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 def dropped_from_search(spark: SparkSession, root: str) -> DataFrame:
     inp = SyncInputs(spark, root)
-    summary = run_summary(inp.facts, inp.all_elements)
+    summary = pages.run_summary(inp.facts, inp.all_elements)
     return history.dropped_from_search(inp.ticket_table, inp.all_elements, inp.runs, summary)
 
 
@@ -414,18 +387,19 @@ def land_search_pages(spark: SparkSession, root: str) -> DataFrame:
 STREAM_FILES_PER_TRIGGER = 250
 
 
-def streaming_sync(spark: SparkSession, root: str, max_files_per_trigger: int = STREAM_FILES_PER_TRIGGER):
-    """Land the given pages, then run the streaming sync over the landing until it has merged
-    everything; returns the sync whose tables are then read."""
+def streaming_sync(spark: SparkSession, root: str, max_files_per_trigger: int = STREAM_FILES_PER_TRIGGER,
+                   tables: tuple[str, ...] = ("search_pages",)):
+    """Land the pages of each table in turn and run the streaming sync, restarted from its checkpoint
+    each time, until it has merged them; returns the sync whose tables are then read."""
     from ticketlake.sinks.landing import land_pages
     from ticketlake.streaming.sync_stream import StreamingSync, run_available
 
     inp = SyncInputs(spark, root)
     work = scratch_path(spark, "stream")
-    landing = f"{work}/landing"
-    land_pages(spark, inp.pages, landing)
     s = StreamingSync(spark, inp.runs, inp.ticket_store, inp.employee_store, f"{work}/state")
-    run_available(s, landing, max_files_per_trigger)
+    for table in tables:
+        land_pages(spark, read_landed_pages(spark, table_path(root, table)), f"{work}/landing")
+        run_available(s, f"{work}/landing", max_files_per_trigger)
     return s
 
 
@@ -441,5 +415,15 @@ def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
     return streaming_sync(spark, root).reject_table()
 
 
+def stream_landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch: how long its landed pages waited until the ticket table held them."""
+    return streaming_sync(spark, root).landing_lag()
+
+
+def apply_refetched_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The synced ticket table after pages it was loaded from were fetched again."""
+    return streaming_sync(spark, root, tables=("search_pages", "refetched_pages")).ticket_table()
+
+
 def stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return streaming_sync(spark, root).run_summary()

@@ -25,10 +25,11 @@ from ticketlake.sinks.versioned import VersionedTable
 
 def rejects(pages: DataFrame, elements: DataFrame) -> DataFrame:
     """Every landed page or issue element that cannot be loaded, with its reason and raw text."""
-    issue_rejects = elements.where(F.col("reject_reason").isNotNull()).select(
-        "run_id", "member_pos", "member", "start_at", "fetched_at", "pos", "reject_reason", "raw"
-    )
-    return page_rejects(pages).unionByName(issue_rejects)
+    return page_rejects(pages).unionByName(issue_rejects(elements))
+
+
+def issue_rejects(elements: DataFrame) -> DataFrame:
+    return elements.where(F.col("reject_reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames())
 
 
 @dataclass

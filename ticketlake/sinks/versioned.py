@@ -35,6 +35,13 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def complete_folders(spark: SparkSession, path: str) -> dict[str, int]:
+    """The folders in `path` that hold Spark's commit marker, and its time in milliseconds."""
+    fs, _, jvm = _jvm_fs(spark, path)
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")) or []
+    return {s.getPath().getParent().getName(): s.getModificationTime() for s in markers}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
