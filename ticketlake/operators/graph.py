@@ -1,16 +1,21 @@
-"""Transitive closure of the bug-of links, by breadth-first expansion as repeated joins.
+"""Links followed to any length: what each ticket leads to, and which nodes hang together.
 
-Each round joins only the newest frontier (pairs first reached in the previous round) to the edge
+`reachability` expands breadth first.  Each round joins only the newest frontier (pairs first reached in the previous round) to the edge
 list and keeps pairs not reached before, so every pair is produced once, at its fewest hops.
 Lineage is cut every round by checkpointing to the session's checkpoint folder, so the plan does
 not grow with the number of rounds and a lost executor recomputes at most one round.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.sinks.versioned import work_dir
 
+# Rounds whose pairs are kept apart before they are written together.
+ROUNDS_PER_TABLE = 20
+
 
 def reachability(spark: SparkSession, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(ticket_id, reachable, hops) for every pair joined by a path of one or more edges.
@@ -19,26 +24,68 @@ def reachability(spark: SparkSession, edges: DataFrame, max_rounds: int | None =
     itself.  The loop ends when a round finds no new pair, which takes as many rounds as the
     longest shortest path; `max_rounds` only guards against runaway input and raises if hit."""
     work_dir(spark)
-    e = edges.select(F.col("ticket_id").alias("src"), F.col("target").alias("dst")).distinct()
-    e = e.checkpoint()
-    reach = e.select(F.col("src").alias("ticket_id"), F.col("dst").alias("reachable"), F.lit(1).alias("hops"))
-    reach = reach.checkpoint()
-    frontier = reach
+    e = edges.select(F.col("ticket_id").alias("src"), F.col("target").alias("dst")).distinct().checkpoint()
+    frontier = e.select(F.col("src").alias("ticket_id"), F.col("dst").alias("reachable"), F.lit(1).alias("hops"))
+    rounds = [frontier]
     hops = 1
     while True:
         if max_rounds is not None and hops >= max_rounds:
             raise RuntimeError(f"bug link closure did not converge in {max_rounds} rounds")
-        step = (
-            frontier.join(e, frontier["reachable"] == e["src"])
-            .select(frontier["ticket_id"], e["dst"].alias("reachable"))
-            .distinct()
-        )
-        new = step.join(reach, ["ticket_id", "reachable"], "left_anti").select(
+        reached = frontier.select("ticket_id", F.col("reachable").alias("src"))
+        step = reached.join(e, "src").select("ticket_id", F.col("dst").alias("reachable")).distinct()
+        frontier = step.join(reduce(DataFrame.unionByName, rounds), ["ticket_id", "reachable"], "left_anti").select(
             "ticket_id", "reachable", F.lit(hops + 1).alias("hops")
         ).checkpoint()
-        if new.isEmpty():
+        if frontier.isEmpty():
             break
-        reach = reach.unionByName(new).checkpoint()
-        frontier = new
+        rounds.append(frontier)
         hops += 1
-    return reach
+        if len(rounds) == ROUNDS_PER_TABLE:
+            rounds = [reduce(DataFrame.unionByName, rounds).checkpoint()]
+    return reduce(DataFrame.unionByName, rounds)
+
+
+def _point_at_smallest(links: DataFrame) -> DataFrame:
+    """For (a, b) rows: each a with the smallest of itself and its b, joined back to the rows."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return links.join(smallest, "a")
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of `links` (a, b), root being the smallest node it reaches.
+
+    Links have no direction and may repeat.  A node that is linked only to itself is left out.
+
+    Each round points the neighbours of every node at the smallest of them, first those above the
+    node, then those below it, until only stars are left.  The number of rounds grows with the
+    logarithm of a component's size, not with its length."""
+    work_dir(links.sparkSession)
+    stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        up = _point_at_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        down = _point_at_smallest(up)
+        stars = (
+            down.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .unionByName(down.select("a", F.col("low").alias("b")))
+            .distinct()
+            .checkpoint()
+        )
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+
+
+def families(edges: DataFrame) -> DataFrame:
+    """Every key of `edges` (ticket_id, target) with its family: the keys that links connect, named after
+    the smallest, and how many they are.  Edges without a target are ignored."""
+    links = edges.where("target IS NOT NULL").select(F.col("ticket_id").alias("a"), F.col("target").alias("b"))
+    roots = smallest_reachable(links).withColumnRenamed("node", "ticket_id")
+    keys = links.select(F.explode(F.array("a", "b")).alias("ticket_id")).distinct()
+    named = keys.join(roots, "ticket_id", "left").select("ticket_id", F.coalesce("root", "ticket_id").alias("family"))
+    sizes = named.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
+    return named.join(sizes, "family").select("ticket_id", "family", "members")

@@ -5,6 +5,8 @@ spark.sql.autoBroadcastJoinThreshold (member lists of a few dozen entries always
 plans a sort-merge join; adaptive execution re-plans on the sizes it observes.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -260,3 +262,47 @@ SELECT m.project, m.month,
 FROM months m JOIN tickets t ON t.project IS NOT DISTINCT FROM m.project
 GROUP BY m.project, m.month
 """
+
+
+# Run ids that one task adds up in a load report.
+RUNS_PER_BIN = 10_000
+
+
+def load_report(runs: DataFrame, tables: dict[str, tuple[DataFrame, DataFrame | None]],
+                insert_only: tuple[str, ...] = ("employee",)) -> DataFrame:
+    """Per run and table: rows inserted, rows updated, and the table's size once the run is loaded.
+
+    `tables` maps a table's name to the (run_id, id) pairs that the runs bring and the stored
+    rows (id), or None.
+    Runs load by ascending run_id, and an id is inserted by the first run that brings it.  Later ones
+    update it, except in the `insert_only` tables."""
+    loads = []
+    for name, (brought, stored) in tables.items():
+        pairs = brought.select("run_id", "id").distinct()
+        fresh = pairs if stored is None else pairs.join(stored, "id", "left_anti")
+        inserted = fresh.groupBy("id").agg(F.min("run_id").alias("run_id"))
+        each = pairs.groupBy("run_id").agg(F.count("id").alias("ids")).join(
+            inserted.groupBy("run_id").agg(F.count("id").alias("inserted")), "run_id", "left"
+        )
+        loads.append(
+            runs.select("run_id").join(each, "run_id", "left").select(
+                "run_id", F.lit(name).alias("table_name"), F.coalesce("inserted", F.lit(0)).alias("inserted"),
+                (F.lit(0) if name in insert_only else F.coalesce(F.col("ids") - F.coalesce("inserted", F.lit(0)), F.lit(0)))
+                .cast("long").alias("updated"),
+                F.lit(0 if stored is None else stored.count()).alias("at_first"),
+            )
+        )
+    return _with_size_after(reduce(DataFrame.unionByName, loads))
+
+
+def _with_size_after(loads: DataFrame) -> DataFrame:
+    """Sums per bin of runs are carried forward, so that no task adds up all runs."""
+    loads = loads.withColumn("bin", F.floor(F.col("run_id") / RUNS_PER_BIN))
+    sums = loads.groupBy("table_name", "bin").agg(F.sum("inserted").alias("in_bin"))
+    earlier = Window.partitionBy("table_name").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select("table_name", "bin", F.coalesce(F.sum("in_bin").over(earlier), F.lit(0)).alias("carried"))
+    in_bin = Window.partitionBy("table_name", "bin").orderBy("run_id")
+    return loads.join(carried, ["table_name", "bin"]).select(
+        "run_id", "table_name", "inserted", "updated",
+        (F.col("at_first") + F.col("carried") + F.sum("inserted").over(in_bin)).alias("rows_after"),
+    )

@@ -90,13 +90,11 @@ def team_ticket_search(rows: DataFrame, members: DataFrame, since: str = DEFAULT
     return collapse_batch(kept).select(*TICKET_COLUMNS)
 
 
-def build_search_requests(runs: DataFrame, members: DataFrame) -> DataFrame:
-    """The first request of every member search of every run: search text, fields, paging.
+def with_search_text(searches: DataFrame) -> DataFrame:
+    """Adds `jql` and `fields`, what a request sends, to rows of a member and the columns of its run.
 
     Member and project values are quoted, with backslash and double quote escaped, so an id
     cannot change the meaning of the search text."""
-    entries = members.select("team", "member_pos", "member")
-    j = runs.join(entries, "team")
     m = search_text_escape(F.col("member"))
     k = search_text_escape(F.col("project_key"))
     jql = F.concat(
@@ -104,14 +102,28 @@ def build_search_requests(runs: DataFrame, members: DataFrame) -> DataFrame:
         F.lit('" and created >= '), F.date_format("since_date", "yyyy-MM-dd"),
     )
     fields = F.array(*[F.lit(f) for f in REQUESTED_FIELDS], F.col("problem_field"))
-    return j.select(
-        "run_id",
-        "member_pos",
-        "member",
-        jql.alias("jql"),
-        fields.alias("fields"),
-        F.lit(0).alias("start_at"),
-        F.col("page_size").alias("max_results"),
+    return searches.withColumns({"jql": jql, "fields": fields})
+
+
+def build_search_requests(runs: DataFrame, members: DataFrame) -> DataFrame:
+    """The first request of every member search of every run: search text, fields, paging."""
+    searches = runs.join(members.select("team", "member_pos", "member"), "team")
+    return with_search_text(searches).select(
+        "run_id", "member_pos", "member", "jql", "fields", F.lit(0).alias("start_at"), F.col("page_size").alias("max_results")
+    )
+
+
+def requests_to_repeat(plan: DataFrame, gaps: DataFrame, runs: DataFrame) -> DataFrame:
+    """The requests of a retry plan as the fetcher takes them.
+
+    stop_at is the offset at which a gap ends and the pages already landed go on, else null."""
+    ends = gaps.where("kind = 'gap'").select(
+        "run_id", "member_pos", F.col("expected_start").alias("start_at"), F.lit("gap").alias("reason"),
+        F.col("start_at").alias("stop_at"),
+    )
+    searches = plan.join(ends, ["run_id", "member_pos", "start_at", "reason"], "left").join(runs, "run_id")
+    return with_search_text(searches).select(
+        "run_id", "member_pos", "member", "jql", "fields", "start_at", "max_results", "stop_at"
     )
 
 

@@ -1,7 +1,7 @@
 """Every job of the library as a function of (spark, input folder, parameters) -> DataFrame.
 
 The input folder holds the stored tables described in `ticketlake.plans.inputs`.  Jobs that
-write (syncs, landing, database loads) write under the session's shared work folder
+write (syncs, landing) write under the session's shared work folder
 (spark.checkpoint.dir) and return what they read back.
 """
 
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import graph, history, merge, pages, reports, search
 from ticketlake.plans.inputs import SyncInputs, first_team
-from ticketlake.plans.sync import SyncTargets, sync
+from ticketlake.plans.sync import SyncTargets, rejects, sync
 from ticketlake.schemas import ARRIVAL, TICKET_COLUMNS
+from ticketlake.sinks.landing import land_pages, read_landing
 from ticketlake.sinks.versioned import scratch_path
-from ticketlake.sources.tables import read_landed_pages, table_path
+from ticketlake.sources import recorded
+from ticketlake.sources.tables import read_landed_pages, read_table, table_path
 
 ROW_COLUMNS = [*ARRIVAL, *TICKET_COLUMNS]
 
@@ -248,6 +250,22 @@ def sync_strict_gate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sync_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each run loads into each table, were the runs loaded one after another."""
+    inp = SyncInputs(spark, root)
+    bad = rejects(inp.pages, inp.all_elements).select("run_id", F.struct("member_pos", "start_at", "fetched_at", "pos").alias("id"))
+    return reports.load_report(inp.runs, {
+        "employee": (
+            inp.people.select("run_id", F.col("employee_id").alias("id")).where("id IS NOT NULL"),
+            inp.employee_store.select(F.col("employee_id").alias("id")),
+        ),
+        "ticket": (
+            inp.rows.select("run_id", F.col("ticket_id").alias("id")), inp.ticket_store.select(F.col("ticket_id").alias("id"))
+        ),
+        "rejects": (bad.select("run_id", F.struct("run_id", "id").alias("id")), None),
+    })
+
+
 def ticket_table_as_of_run(spark: SparkSession, root: str, cut: int | None = None) -> DataFrame:
     """The ticket table after loading only runs up to `cut` (default: the median run id)."""
     inp = SyncInputs(spark, root)
@@ -336,6 +354,10 @@ def bug_link_reachability(spark: SparkSession, root: str) -> DataFrame:
     return graph.reachability(spark, edges)
 
 
+def bug_families(spark: SparkSession, root: str) -> DataFrame:
+    return graph.families(reports.bug_link_edges(SyncInputs(spark, root).ticket_table))
+
+
 def overdue_unresolved(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Overdue unresolved tickets on `as_of` (default: the day the latest run started)."""
     inp = SyncInputs(spark, root)
@@ -373,8 +395,6 @@ def utc_shifted_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def land_search_pages(spark: SparkSession, root: str) -> DataFrame:
     """Land the given pages into a fresh landing area, partitioned by run, and read it back."""
-    from ticketlake.sinks.landing import land_pages, read_landing
-
     landing = scratch_path(spark, "landing")
     pages = SyncInputs(spark, root).pages
     land_pages(spark, pages, landing)
@@ -382,6 +402,47 @@ def land_search_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_landing(spark, landing)
 
 
+def _sync_landed(spark: SparkSession, landing: str, runs: DataFrame, inp: SyncInputs) -> SyncTargets:
+    """Merge a landing into the stored tables and write them."""
+    targets = SyncTargets(spark, scratch_path(spark, "sync-landed"))
+    sync(spark, read_landing(spark, landing), runs, inp.ticket_store, inp.employee_store, targets, version=0)
+    return targets
+
+
+def sync_from_tracker(spark: SparkSession, root: str) -> DataFrame:
+    """Search every project anew as its latest run did, land the answers and load them.
+
+    The answers are recorded ones, in place of a live tracker."""
+    inp = SyncInputs(spark, root)
+    repeated = ["team", "since_date", "page_size", "problem_field"]
+    latest = inp.runs.groupBy("project_key").agg(F.max_by(F.struct(*repeated), "run_id").alias("run"))
+    last_id = inp.runs.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
+    work = scratch_path(spark, "tracker-sync")
+    # Sorted rows get ascending ids without meeting in one task; written, the ids stay as they are.
+    latest.orderBy("project_key").select(
+        (F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("run_id"), "project_key", "run.*"
+    ).write.parquet(f"{work}/runs")
+    runs = spark.read.parquet(f"{work}/runs")
+    requests = search.build_search_requests(runs, inp.members)
+    answers = recorded.follow_searches(requests, read_table(spark, root, "tracker_responses"))
+    land_pages(spark, recorded.as_landed(answers), f"{work}/landing")
+    return _sync_landed(spark, f"{work}/landing", runs, inp).ticket_table()
+
+
+def refetch_failed_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Send failed and skipped page requests again, land the answers beside the earlier pages, load
+    them, and return the requests sent with their answers."""
+    inp = SyncInputs(spark, root)
+    requests = search.requests_to_repeat(pages.retry_plan(inp.facts, inp.runs), pages.paging_gaps(inp.facts), inp.runs)
+    work = scratch_path(spark, "refetch")
+    recorded.follow_searches(requests, read_table(spark, root, "tracker_responses")).write.parquet(f"{work}/answers")
+    answers = spark.read.parquet(f"{work}/answers")
+    land_pages(spark, inp.pages, f"{work}/landing")
+    land_pages(spark, recorded.as_landed(answers), f"{work}/landing")
+    _sync_landed(spark, f"{work}/landing", inp.runs, inp)
+    return answers
+
+
 # Files per micro-batch of the streaming jobs: the landing holds one file per run and write task,
 # so this splits a landing of many runs into several micro-batches.
 STREAM_FILES_PER_TRIGGER = 250
@@ -391,7 +452,6 @@ def streaming_sync(spark: SparkSession, root: str, max_files_per_trigger: int =
                    tables: tuple[str, ...] = ("search_pages",)):
     """Land the pages of each table in turn and run the streaming sync, restarted from its checkpoint
     each time, until it has merged them; returns the sync whose tables are then read."""
-    from ticketlake.sinks.landing import land_pages
     from ticketlake.streaming.sync_stream import StreamingSync, run_available
 
     inp = SyncInputs(spark, root)
