@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ticketlake.llm import chat_repair, components, shard_shuffle, source_mix, vector_topk
+from ticketlake.llm import chat_repair, shard_shuffle, source_mix, vector_topk
+from ticketlake.operators import graph
 
 
 def test_shards_are_exact_and_keep_every_row(spark):
@@ -153,9 +154,9 @@ def test_chats_are_repaired_as_cheaply_however_they_are_cut(spark):
 def test_components_of_long_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(200, 300)] + [(5, 5), (300, 299), (-3, 160)]
     random.Random(1).shuffle(links)
-    got = dict(components.smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect())
+    got = dict(graph.smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {-3: -3} | {k: -3 for k in range(100, 161)} | {7: 7} | {k: 7 for k in range(200, 301)}
-    assert components.smallest_reachable(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert graph.smallest_reachable(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_best_vectors_match_brute_force(spark, monkeypatch):

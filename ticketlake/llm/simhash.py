@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.components import smallest_reachable
+from ticketlake.operators.graph import smallest_reachable
 from ticketlake.sinks.versioned import work_dir
 
 #: Two halves leave one bit for one of them only up to this distance.
