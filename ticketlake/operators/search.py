@@ -8,8 +8,6 @@ spark.sql.autoBroadcastJoinThreshold (a few dozen entries always are) and plans
 join otherwise, so an unexpectedly large list cannot exhaust executor memory.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +23,6 @@ def created_since(since: str = DEFAULT_SINCE) -> Column:
     return F.col("created_date") >= F.lit(since).cast("date")
 
 
-def member_predicate(members: Iterable[str]) -> Column:
-    """Reporter or assignee equals one of the members exactly; being creator does not count."""
-    ids = list(members)
-    return F.coalesce(F.col("reporter").isin(ids), F.lit(False)) | F.coalesce(F.col("assignee").isin(ids), F.lit(False))
-
-
 def filter_created_since(rows: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     return rows.where(created_since(since))
 

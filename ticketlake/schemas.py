@@ -6,7 +6,6 @@ would otherwise change type from one run to the next.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -68,11 +67,6 @@ BUG_LINK_TYPE = "is bug of"
 # Resolution stored when an issue has no resolution object.
 DEFAULT_RESOLUTION = "Unresolved"
 
-PERSON = StructType([StructField("name", StringType()), StructField("displayName", StringType())])
-ID_NAME = StructType([StructField("id", StringType()), StructField("name", StringType())])
-PROJECT = StructType([StructField("key", StringType()), StructField("name", StringType())])
-NAMED = StructType([StructField("name", StringType())])
-
 TICKET_SCHEMA = StructType(
     [
         StructField("ticket_id", StringType()),
@@ -117,19 +111,3 @@ REJECT_SCHEMA = StructType(
         StructField("raw", StringType()),
     ]
 )
-
-RUN_SUMMARY_SCHEMA = StructType(
-    [
-        StructField("run_id", LongType()),
-        StructField("member_pos", IntegerType()),
-        StructField("member", StringType()),
-        StructField("pages", LongType()),
-        StructField("failed_requests", LongType()),
-        StructField("bad_pages", LongType()),
-        StructField("issues", LongType()),
-        StructField("accepted", LongType()),
-        StructField("rejected", LongType()),
-        StructField("tickets", LongType()),
-        StructField("complete", BooleanType()),
-    ]
-)
