@@ -98,6 +98,22 @@ def test_mixed_documents_repeat_whole_texts(spark):
     assert source_mix.count_taken(table.where("false")).count() == 0
 
 
+def test_every_stretch_of_the_mix_has_the_target_shares(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "WORDS_PER_BLOCK", 50)
+    rows = [(k, "abc"[k // 400], " ".join(["w"] * 50)) for k in range(1_200)]  # stored source by source
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    counted = source_mix.count_taken(table).collect()
+    assert all((r["slot"] is None) == (r["taken"] == 0) for r in counted)
+    mix = source_mix.mix_documents(table).collect()
+    shares = {s: n / len(mix) for s, n in Counter(r["source"] for r in mix).items()}
+    for k in range(0, len(mix) - 100, 50):
+        stretch = Counter(r["source"] for r in mix[k:k + 100])
+        assert all(abs(stretch[s] / 100 - share) < 0.06 for s, share in shares.items())
+    slot = {r["doc_id"]: r["slot"] for r in counted}
+    first = [slot[d] for d in dict.fromkeys(r["doc_id"] for r in mix)]
+    assert first == sorted(first)
+
+
 def legal(roles):
     body = roles[1:] if roles[:1] == ["system"] else roles
     return len(body) % 2 == 0 and all(r == ("user", "assistant")[k % 2] for k, r in enumerate(body))

@@ -4,7 +4,7 @@ The documents of each source are shuffled and laid end to end, and the stream is
 equally many words.  A low-discrepancy schedule says which source fills each slot of the mix: the
 multiples of the golden ratio, taken modulo 1, are looked up in the cumulated shares of the sources.
 Any stretch of the mix thus has close to the target shares.  The slots of a source are numbered and
-joined with its blocks of the same number.
+joined with its blocks of the same number.  A document stands where its first word does.
 """
 
 from __future__ import annotations
@@ -121,26 +121,29 @@ def plan_mix(
 
 
 def count_taken(docs: DataFrame, **options) -> DataFrame:
-    """Each row of `docs` (doc_id, source, text) as doc_id, size, source_size, target and taken.
+    """Each row of `docs` (doc_id, source, text) as doc_id, size, source_size, target, taken and slot.
 
-    taken counts the words that the mix takes of the document, repetitions included.  Null sources
+    taken counts the words that the mix takes of the document, repetitions included.  slot is where
+    the document first stands in the mix, null if nothing of it is taken.  Null sources
     are a source of their own; null texts have no words.  `options` are those of `plan_mix`."""
     work_dir(docs.sparkSession)
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "source", count_words(F.col("text")).alias("size")
     ).checkpoint()
     sources, pieces = plan_mix(rows.drop("doc_id"), **options)
-    taken = pieces.groupBy("row").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    taken = pieces.groupBy("row").agg(
+        F.sum(F.col("last") - F.col("first")).alias("taken"), F.min("slot").alias("slot")
+    )
     named = sources.withColumnRenamed("source", "name")
     return (
         rows.join(taken, "row", "left").join(named, F.col("source").eqNullSafe(F.col("name")))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slot")
     )
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix with the columns of `docs`: a document that the mix takes twice comes
-    twice, and one that it takes in part ends after the last word taken."""
+    """The documents of the mix in its order, with the columns of `docs`: a document that the mix takes
+    twice comes twice, and one that it takes in part ends after the last word taken."""
     spark = docs.sparkSession
     path = scratch_path(spark, "unmixed")
     docs.select(
@@ -149,8 +152,9 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     ).write.parquet(path)
     stored = spark.read.parquet(path)
     _, pieces = plan_mix(stored.select("row", "source", "size"), **options)
-    taken = pieces.groupBy("row", "pass").agg(F.max("last").alias("last"))
+    taken = pieces.groupBy("row", "pass").agg(F.min("slot").alias("slot"), F.max("last").alias("last"))
     words = F.regexp_extract_all("doc.text", F.lit(f"[ \\t-\\r]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(words, 1, F.col("last").cast("int")), "")
     text = F.when(F.col("last") < F.col("size"), cut).otherwise(F.col("doc.text"))
-    return stored.join(taken, "row").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    mixed = stored.join(taken, "row").select(F.col("doc").withField("text", text).alias("doc"), "slot", "row", "pass")
+    return mixed.orderBy("slot", "row", "pass").select("doc.*")
