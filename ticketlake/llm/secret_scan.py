@@ -50,8 +50,8 @@ def find_secrets(text: Column, ranks: Broadcast, max_chars_per_token: float = 2.
     """The spans of a text that look like secrets, ordered by start and kind.
 
     Positions count code points, end exclusive.  `ranks` is a tiktoken rank file as `load_ranks`
-    gives it.  A string of 20 or more characters that mixes letters and digits is random if it has
-    at most `max_chars_per_token` characters for each of its tokens.  Strings that a pattern has
+    gives it.  A string of 20 or more characters is random if it has at most `max_chars_per_token`
+    characters for each of its tokens.  Strings that a pattern has
     found already are not listed again.  Null and empty texts have no spans."""
 
     def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -61,7 +61,7 @@ def find_secrets(text: Column, ranks: Broadcast, max_chars_per_token: float = 2.
             found = base_spans(text)
             for m in CANDIDATE.finditer(text):
                 word = m.group()
-                if word.isalpha() or word.isdigit() or not any(map(str.isdigit, word)) or KNOWN.fullmatch(word):
+                if KNOWN.fullmatch(word):
                     continue
                 if any(start < m.end() and m.start() < end for start, _, end in found):
                     continue
