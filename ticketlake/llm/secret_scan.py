@@ -25,6 +25,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings for the token-efficiency test.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: What may join a random string to words that hide it, from the outermost on.
+SEPARATORS = "=/+_-"
 #: Public strings that look random: MD5, SHA-1, SHA-2 and git digests, and UUIDs.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -51,22 +53,30 @@ def find_secrets(text: Column, ranks: Broadcast, max_chars_per_token: float = 2.
 
     Positions count code points, end exclusive.  `ranks` is a tiktoken rank file as `load_ranks`
     gives it.  A string of 20 or more characters is random if it has at most `max_chars_per_token`
-    characters for each of its tokens.  Strings that a pattern has
+    characters for each of its tokens.  If it has more, its parts between separators are tested alike,
+    so that a path or name before a random string doesn't hide it.  Strings that a pattern has
     found already are not listed again.  Null and empty texts have no spans."""
 
     def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = _encoder(ranks.value)
 
+        def random_parts(word: str, at: int, found: list, separators: str = SEPARATORS) -> Iterator[tuple[int, int, int]]:
+            if not CANDIDATE.fullmatch(word) or KNOWN.fullmatch(word):
+                return
+            apart = not any(start < at + len(word) and at < end for start, _, end in found)
+            if apart and len(word) <= max_chars_per_token * len(encode(word)):
+                yield at, 3, at + len(word)
+                return
+            for k, separator in enumerate(separators, 1):
+                if separator in word:
+                    for part in word.split(separator):
+                        yield from random_parts(part, at, found, separators[k:])
+                        at += len(part) + 1
+                    return
+
         def spans(text: str) -> list[dict]:
             found = base_spans(text)
-            for m in CANDIDATE.finditer(text):
-                word = m.group()
-                if KNOWN.fullmatch(word):
-                    continue
-                if any(start < m.end() and m.start() < end for start, _, end in found):
-                    continue
-                if len(word) <= max_chars_per_token * len(encode(word)):
-                    found.append((m.start(), 3, m.end()))
+            found += [span for m in CANDIDATE.finditer(text) for span in random_parts(m.group(), m.start(), found)]
             return [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(found)]
 
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
