@@ -1,7 +1,8 @@
 """URL filter with weighted vocabularies and per-site rules.
 
 An Aho-Corasick automaton finds all vocabulary terms of a URL in one pass.  A term counts if it
-stands alone between characters that are not letters or digits.  One strict term rejects the URL, as do several
+stands alone between characters that are not letters or digits.  Its inflected forms count as the
+same term.  One strict term rejects the URL, as do several
 different soft terms.  Rules for a host and path prefix override the vocabulary.
 """
 
@@ -23,6 +24,20 @@ SOFT_TERMS = (
     "ads", "bet", "bonus", "cheap", "click", "coupon", "crack", "dating", "deal", "farm", "free", "jackpot", "keygen",
     "loan", "nude", "poker", "promo", "sex", "slots", "torrent", "track", "tracker", "win",
 )
+#: Inflected forms of the terms.  `date` is none of `dating`: in URLs it stands for a day.
+FORMS = {
+    "adult": ("adults",), "casino": ("casinos",), "escort": ("escorts", "escorted", "escorting"),
+    "gambling": ("gamble", "gambles", "gambled"), "hentai": ("hentais",), "malware": ("malwares",),
+    "phishing": ("phish", "phishes", "phished"), "pills": ("pill",), "porn": ("porns",), "porno": ("pornos",),
+    "spam": ("spams", "spammed", "spamming"), "viagra": ("viagras",),
+    "ads": ("ad",), "bet": ("bets", "betted", "betting"), "bonus": ("bonuses",), "cheap": ("cheaper", "cheapest"),
+    "click": ("clicks", "clicked", "clicking"), "coupon": ("coupons",), "crack": ("cracks", "cracked", "cracking"),
+    "deal": ("deals", "dealt", "dealing"), "farm": ("farms", "farmed", "farming"),
+    "free": ("frees", "freed", "freeing", "freer", "freest"), "jackpot": ("jackpots",), "keygen": ("keygens",),
+    "loan": ("loans", "loaned", "loaning"), "nude": ("nudes",), "poker": ("pokers",), "promo": ("promos",),
+    "sex": ("sexes", "sexed"), "slots": ("slot",), "torrent": ("torrents", "torrented", "torrenting"),
+    "track": ("tracks", "tracked", "tracking"), "tracker": ("trackers",), "win": ("wins", "won", "winning"),
+}
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,21 +67,22 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 def count_terms(url: Column, strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS) -> Column:
     """The different strict and soft terms in a URL, as struct<strict int, soft int>.
 
-    A-Z count as lower case.  Null and empty URLs hold no terms."""
+    A form in `FORMS` counts as its term, unless it is listed as a term itself.  A-Z count as lower case.  Null and empty URLs hold no terms."""
 
     def batches(urls: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import ahocorasick
 
         terms = ahocorasick.Automaton()
-        for kind, words in (("soft", soft), ("strict", strict)):
-            for word in words:
-                terms.add_word(word, (word, kind))
+        kinds = (("soft", soft), ("strict", strict))
+        forms = [(form, word, kind) for kind, words in kinds for word in words for form in FORMS.get(word, ())]
+        for form, word, kind in forms + [(word, word, kind) for kind, words in kinds for word in words]:
+            terms.add_word(form, (len(form), word, kind))
         terms.make_automaton()
 
         def found(url: str) -> set[tuple[str, str]]:
             hits = set()
-            for end, (word, kind) in terms.iter(url):
-                start = end - len(word) + 1
+            for end, (length, word, kind) in terms.iter(url):
+                start = end - length + 1
                 if not (url[start - 1:start].isalnum() or url[end + 1:end + 2].isalnum()):
                     hits.add((word, kind))
             return hits
