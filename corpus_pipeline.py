@@ -34,8 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeat or go, so that the sources have their target shares of all words."""
-    mixed = source_mix.mix_documents(docs, weights=(5, 2, 1), share=1.5, cap=2.0)
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return source_mix.mix_documents(docs, weights=(5, 2, 1), share=1.5, cap=2.0)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

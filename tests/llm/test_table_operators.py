@@ -88,12 +88,13 @@ def test_mixed_documents_repeat_whole_texts(spark):
     rows, table = mixed(spark)
     got = source_mix.mix_documents(table)
     assert got.columns == table.columns
-    words = sum(len((r["text"] or "").split()) for r in got.collect())
-    assert words == sum(r["taken"] for r in source_mix.count_taken(table).collect())
-    texts = {(r[0], r[2]) for r in rows}
-    cut = [r for r in got.collect() if (r["doc_id"], r["text"]) not in texts]
-    assert len(cut) <= len(SOURCES) + 1
-    assert all(any(i == r["doc_id"] and t and t.startswith(r["text"]) for i, t in texts) for r in cut)
+    assert {(r["doc_id"], r["text"]) for r in got.collect()} <= {(r[0], r[2]) for r in rows}
+    copies = Counter((r["doc_id"], len(r["text"].split())) for r in got.collect())
+    counted = [r for r in source_mix.count_taken(table).collect() if r["size"]]
+    assert any(r["taken"] % r["size"] for r in counted)
+    for r in counted:  # a part taken counts as a whole copy from half of the words on
+        assert copies.pop((r["doc_id"], r["size"]), 0) == (2 * r["taken"] + r["size"]) // (2 * r["size"])
+    assert not copies
     assert source_mix.mix_documents(table.where("false")).count() == 0
     assert source_mix.count_taken(table.where("false")).count() == 0
 

@@ -143,7 +143,10 @@ def count_taken(docs: DataFrame, **options) -> DataFrame:
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix in its order, with the columns of `docs`: a document that the mix takes
-    twice comes twice, and one that it takes in part ends after the last word taken."""
+    twice comes twice.
+
+    Documents stay whole.  The one at which a source reaches its target is kept if the source comes at
+    least as near to the target with it as without it."""
     spark = docs.sparkSession
     path = scratch_path(spark, "unmixed")
     docs.select(
@@ -153,8 +156,5 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     stored = spark.read.parquet(path)
     _, pieces = plan_mix(stored.select("row", "source", "size"), **options)
     taken = pieces.groupBy("row", "pass").agg(F.min("slot").alias("slot"), F.max("last").alias("last"))
-    words = F.regexp_extract_all("doc.text", F.lit(f"[ \\t-\\r]*{WORD}"), F.lit(0))
-    cut = F.array_join(F.slice(words, 1, F.col("last").cast("int")), "")
-    text = F.when(F.col("last") < F.col("size"), cut).otherwise(F.col("doc.text"))
-    mixed = stored.join(taken, "row").select(F.col("doc").withField("text", text).alias("doc"), "slot", "row", "pass")
-    return mixed.orderBy("slot", "row", "pass").select("doc.*")
+    mixed = stored.join(taken, "row").where(2 * F.col("last") >= F.col("size"))
+    return mixed.select("doc", "slot", "row", "pass").orderBy("slot", "row", "pass").select("doc.*")
