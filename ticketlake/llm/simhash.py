@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.graph import smallest_reachable
-from ticketlake.sinks.versioned import work_dir
+from ticketlake.sinks.versioned import scratch_path, work_dir
 
 #: Two halves leave one bit for one of them only up to this distance.
 MAX_BITS = 3
@@ -94,8 +94,17 @@ def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BIT
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of `docs` without the near copies: of each group, the smallest doc_id stays.
-
-    Rows without a doc_id stay too, and so do rows that repeat the smallest one."""
-    groups = near_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """The rows of `docs` without the near copies: of each group, one row with the smallest doc_id stays.
+
+    Rows without a doc_id come after all others; doc_ids may repeat."""
+    spark = docs.sparkSession
+    path = scratch_path(spark, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    groups = near_groups(stored.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    rank = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    kept = (
+        stored.select("row", rank.alias("rank")).join(groups.withColumnRenamed("doc_id", "row"), "row")
+        .groupBy("component_id").agg(F.min("rank")["row"].alias("row"))
+    )
+    return stored.join(kept, "row", "left_semi").select("doc.*")
