@@ -94,20 +94,24 @@ def fit(
     identity = {w + " " for kind in terms for w in kind}
     index: dict[str, int] = {}
 
-    def columns(text: str | None) -> list[int]:
-        return [
+    def columns(text: str | None) -> np.ndarray:
+        return np.array([
             index.setdefault(f, len(index))
             for f in text_features(text) if f in identity or telling[hash(f) & mask]
-        ]
-
-    swapped = [(k, swap_identities(t, terms)) for k, (t, _) in enumerate(labelled) if t]
-    swapped = [(k, t) for k, t in swapped if t != labelled[k][0].lower()]
-    rows = [columns(t) for t, _ in labelled] + [columns(t) for _, t in swapped]
+        ], dtype="int32")
+
+    rows, original = [columns(t) for t, _ in labelled], []
+    for k, (text, _) in enumerate(labelled):
+        # One swapped text at a time: together they would take as much memory as the texts.
+        swapped = swap_identities(text or "", terms)
+        if swapped != (text or "").lower():
+            rows.append(columns(swapped))
+            original.append(k)
     sizes = np.array([len(r) for r in rows])
     row = np.repeat(np.arange(len(rows), dtype="int32"), sizes)
-    column = np.fromiter((c for r in rows for c in r), dtype="int32", count=int(sizes.sum()))
+    column = np.concatenate(rows)
     del rows
-    original = np.array([k for k, _ in swapped], dtype="int64")
+    original = np.array(original, dtype="int64")
 
     n = len(labelled)
     importance = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (n - toxic.sum()))
