@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import (
-    byte_bpe, chat_repair, exact_dedup, secret_scan, shard_shuffle, simhash, source_mix, toxicity, url_filter,
+    byte_bpe, chat_repair, conversation_repair, exact_dedup, secret_scan, shard_shuffle, simhash, source_mix, toxicity, url_filter,
     vector_topk,
 )
 from ticketlake.sources.tables import read_table
@@ -121,3 +121,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("vec_id").alias("id"), vector_topk.scaled(F.col("embedding"), 64).alias("vector")
     )
     return vector_topk.top_k(vectors.where("id % 20 = 0"), vectors, k=20)
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults of all chats, the cheapest edits that mend them, and a digest of the repaired chats."""
+    chats, repaired = conversation_repair.repair_conversations(turns)
+    gaps = turns.groupBy(F.col("conv_id").alias("id")).agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps")
+    )
+    digests = conversation_repair.chat_digests(repaired).withColumnRenamed("conv_id", "chat")
+    return (
+        chats.join(gaps, F.col("conv_id").eqNullSafe(F.col("id")))
+        .join(digests, F.col("conv_id").eqNullSafe(F.col("chat")), "left")
+        .select(
+            "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+            F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+        )
+    )
