@@ -29,7 +29,7 @@ def brute_force(turns):
                 while last + role not in ("s", "u", "su", "ua", "au") and role in ("u", "a"):
                     last = "a" if last == "u" else "u"
                     cost, audit = cost + 5, audit + "I"
-                if last + role not in ("s", "u", "su", "ua", "au"):
+                if not role or last + role not in ("s", "u", "su", "ua", "au"):
                     break
                 audit, last = audit + kind, role
             else:

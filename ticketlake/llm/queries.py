@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import (
-    byte_bpe, chat_repair, conversation_repair, exact_dedup, secret_scan, shard_shuffle, simhash, source_mix, toxicity, url_filter,
+    byte_bpe, centroid_clusters, chat_repair, conversation_repair, exact_dedup, secret_scan, shard_shuffle, simhash, source_mix, toxicity, url_filter,
     vector_topk,
 )
+from ticketlake.sinks.versioned import scratch_path
 from ticketlake.sources.tables import read_table
 
 #: Verdicts for single sites, by host and path prefix.
@@ -138,3 +139,22 @@ def conversation_repairs(turns: DataFrame) -> DataFrame:
             F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
         )
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings of 64 dimensions in 16 clusters, with how far each lies from its centroid."""
+    vectors = read_table(spark, folder, "embeddings").where(F.size("embedding") == 64).select(
+        F.col("vec_id").alias("id"), vector_topk.scaled(F.col("embedding"), 64).alias("vector")
+    )
+    assigned, centroids = centroid_clusters.cluster_vectors(vectors, clusters=16, rounds=3)
+    path = scratch_path(spark, "clustered")
+    assigned.write.parquet(path)
+    stored = spark.read.parquet(path)
+    digests = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(centroids)], "cluster int, line string")
+    inertia = stored.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia")).first()[0]
+    clusters = inertia.join(digests, "cluster").withColumn("centroid_sha256", F.sha2("line", 256)).drop("line")
+    return stored.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"),
+        "centroid_sha256",
+    )
