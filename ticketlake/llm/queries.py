@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import (
-    byte_bpe, centroid_clusters, chat_repair, conversation_repair, exact_dedup, secret_scan, shard_shuffle, simhash, source_mix, toxicity, url_filter,
+    byte_bpe, centroid_clusters, chat_repair, conversation_repair, exact_dedup, private_terms, secret_scan, shard_shuffle, simhash, source_mix, toxicity, url_filter,
     vector_topk,
 )
 from ticketlake.sinks.versioned import scratch_path
@@ -158,3 +158,20 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"),
         "centroid_sha256",
     )
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold personal data, or words that give it away."""
+    found = private_terms.sanitise(read_table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = listed(F.filter("spans", lambda s: s["kind"] != "term"))
+    return found.select(
+        "doc_id", *map(count, private_terms.PATTERNS), F.sha2(base, 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
