@@ -75,8 +75,17 @@ def test_mix_fills_every_target(spark):
         taken[r["source_size"]] += r["taken"]
         target[r["source_size"]] = r["target"]
     assert sum(target.values()) == pytest.approx(1.5 * sum(sizes.values()))
-    assert all(taken[s] == int(target[s]) for s in taken)
-    assert sorted(map(tuple, got)) == sorted(map(tuple, source_mix.count_taken(table).collect()))
+    assert all(0 <= int(target[s]) - taken[s] <= 3 * source_mix.WORDS_PER_BLOCK for s in taken)
+    for stored in (table.repartition(7), table.coalesce(1)):
+        assert sorted(map(str, got)) == sorted(map(str, source_mix.count_taken(stored).collect()))
+
+
+def test_schedule_decides_what_is_taken(spark, monkeypatch):
+    _, table = mixed(spark)
+    monkeypatch.setattr(source_mix, "GOLDEN", 0.0)  # every slot falls to the first source
+    assert {r["source_size"] for r in source_mix.count_taken(table).collect() if r["taken"]} == {
+        sum(len((text or "").split()) for _, source, text in mixed(spark)[0] if source == "a")
+    }
 
 
 def test_targets_share_what_full_sources_leave():
@@ -168,6 +177,18 @@ def test_chats_are_repaired_as_cheaply_however_they_are_cut(spark):
     assert chat_repair.repair_chats(table.where("false")).count() == 0
 
 
+def test_repairs_do_not_depend_on_which_task_reads_them(spark):
+    # Made-up chats whose roles repeat and break off.
+    rows = [(c, t, ("user", "assistant", "assistant")[t % 3], f"{c}-{t}") for c in range(3) for t in range(400)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    repaired = chat_repair.repair_chats(table)
+    whole = repaired.collect()
+    assert repaired.coalesce(3).collect() == whole
+    assert table.select("conv_id", "turn", "role", "text", "text").toDF(*repaired.columns).union(repaired).collect()[1_200:] == whole
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(200, 300)] + [(5, 5), (300, 299), (-3, 160)]
     random.Random(1).shuffle(links)

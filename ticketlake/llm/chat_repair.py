@@ -17,7 +17,6 @@ from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,10 +119,11 @@ def fix_cuts(parts: list[tuple[int, list[list[int]]]]) -> dict[int, tuple[int, i
     return fixed
 
 
-def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list[dict]]]:
+def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, list[dict]]]:
+    """The turns of each conversation, or of its part in one of the stored partitions."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for conversation, turns in groupby(rows, key=lambda r: r["conv_id"]):
-        yield conversation, list(turns)
+    for (part, conversation), turns in groupby(rows, key=lambda r: (r["part"], r["conv_id"])):
+        yield part, conversation, list(turns)
 
 
 def _open(role: int) -> str:
@@ -170,24 +170,28 @@ def repair_chats(turns: DataFrame) -> DataFrame:
     work_dir(spark)
     order = ["conv_id", "turn", "role", "text"]
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-    # A checkpoint keeps the cuts: sampling again could place them elsewhere.
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    # A checkpoint keeps the cuts: sampling again could place them elsewhere.  Each row carries the number
+    # of its partition, since later tasks may read several partitions, or others before them.
+    sorted_ = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = sorted_.withColumn("part", F.spark_partition_id()).checkpoint()
 
     def cost_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The first and the last conversation of a partition, which may go on in others."""
+        """The first and the last conversation of each partition, which may go on in others."""
         ends: list[tuple] = []
-        for conversation, turns in _conversations(batches):
+        for part, conversation, turns in _conversations(batches):
             table = []
             for state in range(4):
                 costs = _from(state)
                 for turn in turns:
                     costs, _ = _advance(costs, turn["role"])
                 table += costs
-            ends[1:] = [(TaskContext.get().partitionId(), conversation, table)]
+            if [end[0] for end in ends[-2:]] == [part, part]:
+                ends.pop()
+            ends.append((part, conversation, table))
         if ends:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*ends)], ["part", "conv_id", "costs"])
 
-    narrow = ordered.select("conv_id", "role")
+    narrow = ordered.select("part", "conv_id", "role")
     ends = narrow.mapInArrow(cost_tables, "part long, conv_id long, costs array<long>").collect()
     cuts: dict[int | None, dict[int, tuple[int, int | None]]] = {}
     for conversation, parts in groupby(sorted(ends, key=lambda r: r["part"]), key=lambda r: r["conv_id"]):
@@ -197,13 +201,12 @@ def repair_chats(turns: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(cuts)
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
         schema = pa.schema([
             ("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("repair", pa.string()),
             ("rendered", pa.string()),
         ])
         ready: list[dict] = []
-        for conversation, turns in _conversations(batches):
+        for part, conversation, turns in _conversations(batches):
             start, end = shared.value.get(conversation, {}).get(part, (START, None))
             steps = cheapest_steps([t["role"] for t in turns], start, end)
             ready += render(turns, steps, last=end is None)

@@ -4,7 +4,8 @@ The documents of each source are shuffled and laid end to end, and the stream is
 equally many words.  A low-discrepancy schedule says which source fills each slot of the mix: the
 multiples of the golden ratio, taken modulo 1, are looked up in the cumulated shares of the sources.
 Any stretch of the mix thus has close to the target shares.  The slots of a source are numbered and
-joined with its blocks of the same number.  A document stands where its first word does.
+joined with its blocks of the same number; blocks without a slot are left out.  A document stands where its
+first word does.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from ticketlake.llm.running import running_total
 from ticketlake.sinks.versioned import scratch_path, work_dir
 
 GOLDEN = (5**0.5 - 1) / 2
-WORDS_PER_BLOCK = 1_000
+#: Small blocks keep a source near its target, which the schedule misses by a few slots at most.
+WORDS_PER_BLOCK = 100
 #: Documents or slots that one task numbers together, on average.
 ROWS_PER_BIN = 2_000
 
@@ -74,10 +76,11 @@ def plan_mix(
 ) -> tuple[DataFrame, DataFrame]:
     """Which words of which documents fill the mix.
 
-    `rows` has row (a unique number), source and size (its words).  Returns the sources, as source,
+    `rows` has row (a unique number), source, size (its words) and key, a hash of what the document is, by
+    which documents are shuffled.  Rows of equal keys are taken for copies.  Returns the sources, as source,
     source_size and target, and the pieces of the mix, as slot, row, pass, first and last: words
-    `first` up to `last` of the document, pass counting its repetitions from 0.  Each source fills
-    its target to the word.  Documents without words give no pieces."""
+    `first` up to `last` of the document, pass counting its repetitions from 0.  A source misses its target by
+    as many blocks as the schedule lacks slots for it.  Documents without words give no pieces."""
     spark = rows.sparkSession
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes = {r["source"]: r["size"] for r in totals}
@@ -88,7 +91,7 @@ def plan_mix(
         "source_no int, source string, source_size long, target double, words long",
     )
     bins = max(1, round(sum(r["n"] for r in totals) / ROWS_PER_BIN))
-    luck = F.xxhash64(F.lit(seed), "row")
+    luck = F.xxhash64(F.lit(seed), "key")
     shuffled = (
         rows.where("size > 0").withColumnRenamed("source", "name")
         .join(sources, F.col("name").eqNullSafe(F.col("source")))
@@ -109,10 +112,9 @@ def plan_mix(
     blocks = [-(-int(targets[s]) // WORDS_PER_BLOCK) for s in names]
     block_start = F.col("block") * WORDS_PER_BLOCK
     pieces = (
-        # The schedule may miss a source's share by a few slots; the blocks left over come last.
-        in_blocks.join(_schedule(spark, blocks), ["source_no", "block"], "left")
+        in_blocks.join(_schedule(spark, blocks), ["source_no", "block"])
         .select(
-            F.coalesce("slot", F.lit(sum(blocks)) + F.col("block")).alias("slot"), "row", "pass",
+            "slot", "row", "pass",
             (F.greatest("start", block_start) - F.col("start")).alias("first"),
             (F.least("end", block_start + WORDS_PER_BLOCK) - F.col("start")).alias("last"),
         )
@@ -120,6 +122,11 @@ def plan_mix(
     return sources.drop("source_no", "words"), pieces
 
 
+def document_key() -> Column:
+    """A hash that does not depend on where a document is stored."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def count_taken(docs: DataFrame, **options) -> DataFrame:
     """Each row of `docs` (doc_id, source, text) as doc_id, size, source_size, target, taken and slot.
 
@@ -128,7 +135,8 @@ def count_taken(docs: DataFrame, **options) -> DataFrame:
     are a source of their own; null texts have no words.  `options` are those of `plan_mix`."""
     work_dir(docs.sparkSession)
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", count_words(F.col("text")).alias("size")
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", count_words(F.col("text")).alias("size"),
+        document_key().alias("key"),
     ).checkpoint()
     sources, pieces = plan_mix(rows.drop("doc_id"), **options)
     taken = pieces.groupBy("row").agg(
@@ -151,10 +159,10 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     path = scratch_path(spark, "unmixed")
     docs.select(
         F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), "source",
-        count_words(F.col("text")).alias("size"),
+        count_words(F.col("text")).alias("size"), document_key().alias("key"),
     ).write.parquet(path)
     stored = spark.read.parquet(path)
-    _, pieces = plan_mix(stored.select("row", "source", "size"), **options)
+    _, pieces = plan_mix(stored.select("row", "source", "size", "key"), **options)
     taken = pieces.groupBy("row", "pass").agg(F.min("slot").alias("slot"), F.max("last").alias("last"))
     mixed = stored.join(taken, "row").where(2 * F.col("last") >= F.col("size"))
     return mixed.select("doc", "slot", "row", "pass").orderBy("slot", "row", "pass").select("doc.*")

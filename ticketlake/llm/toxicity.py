@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count beside whole words; they cover inflected forms.
 STEMS = (3, 4, 5, 6, 7)
 
+#: Texts that a task holds as Python strings at a time.
+TEXTS_PER_STEP = 100
+
 #: Words that name groups of people, by kind.  A word is swapped for the next one of its kind.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("female", "male"), ("girls", "boys"), ("girl", "boy"),
@@ -63,7 +67,8 @@ class Model:
 
         heads, n = self.heads, min(STEMS)
         words = " ".join(w for w in set(WORD.findall((text or "").lower())) if w[:n] in heads or len(w) < n)
-        z = self.bias + sum(map(self.weights.get, text_features(words) & self.weights.keys()))
+        # An exact sum does not depend on the order of the set.
+        z = self.bias + math.fsum(map(self.weights.get, text_features(words) & self.weights.keys()))
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, z))))
 
 
@@ -85,8 +90,12 @@ def fit(
         return Model({}, float(np.log(share / (1 - share))))
     # Counted by hash: most features are rare, and a dictionary of them all would be large.
     mask, counts = 2**22 - 1, np.zeros((2, 2**22), dtype="float32")
+
+    def place(feature: str) -> int:
+        return crc32(feature.encode("utf-8", "surrogatepass")) & mask
+
     for text, label in labelled:
-        np.add.at(counts[int(label)], [hash(f) & mask for f in text_features(text)], 1)
+        np.add.at(counts[int(label)], list(map(place, text_features(text))), 1)
     sizes = np.array([len(toxic) - toxic.sum(), toxic.sum()])
     clean_share, toxic_share = counts / sizes[:, None]
     common = np.clip(counts.sum(axis=0) / len(toxic), 1e-9, 1 - 1e-9)
@@ -97,7 +106,7 @@ def fit(
     def columns(text: str | None) -> np.ndarray:
         return np.array([
             index.setdefault(f, len(index))
-            for f in text_features(text) if f in identity or telling[hash(f) & mask]
+            for f in sorted(f for f in text_features(text) if f in identity or telling[place(f)])
         ], dtype="int32")
 
     rows, original = [columns(t) for t, _ in labelled], []
@@ -139,7 +148,9 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, rows: int) -> list[tuple
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return [(r["text"], int(r["toxic"])) for r in joined.select("doc_id", "text", "toxic").collect()]
+    # In a fixed order, since sums of floating-point numbers depend on it.
+    found = sorted(joined.collect(), key=lambda r: (r["doc_id"], r["text"] or "", r["toxic"]))
+    return [(r["text"], int(r["toxic"])) for r in found]
 
 
 def toxicity(text: Column, model: Model) -> Column:
@@ -147,6 +158,9 @@ def toxicity(text: Column, model: Model) -> Column:
 
     def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array([model.score(t) for t in batch.to_pylist()], pa.float64())
+            scores: list[float] = []
+            for k in range(0, len(batch), TEXTS_PER_STEP):
+                scores += map(model.score, batch[k:k + TEXTS_PER_STEP].to_pylist())
+            yield pa.array(scores, pa.float64())
 
     return F.arrow_udf(batches, "double")(text)
