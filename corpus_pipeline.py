@@ -57,11 +57,15 @@ STAGES = [
 ]
 
 
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The encoded corpus made of the documents in `sf_dir`."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        # Small row groups: a task holds one of them in memory while it writes.
+        stage(spark, docs, sf_dir).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         docs = spark.read.parquet(path)
     return docs
