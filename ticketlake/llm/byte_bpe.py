@@ -37,11 +37,11 @@ ASCII_SPLIT = re.compile(
 LONG_PIECE = 64
 #: Pieces and tokens that one DuckDB query takes; they bound its memory.
 PIECES_PER_QUERY = 50_000
-TOKENS_PER_QUERY = 500_000
+TOKENS_PER_QUERY = 100_000
 #: Texts that are split, encoded or decoded together.
 TEXTS_PER_STEP = 500
-#: Encoded pieces that a Python worker remembers before it starts anew.
-REMEMBERED_PIECES = 300_000
+#: Encoded pieces that a Python worker remembers before it starts anew; each takes up to 1 kB.
+REMEMBERED_PIECES = 120_000
 
 MERGE_PIECES = """
 WITH RECURSIVE state(piece, ids, done) AS (
@@ -90,10 +90,8 @@ WITH RECURSIVE state(piece, ids, done) AS (
 SELECT piece, ids FROM state WHERE done
 """
 
-#: One thread aggregates the rows in the order of the subquery, which is sorted only once.
 DECODE = """
-SELECT text, string_agg(letters, '') AS letters
-FROM (SELECT text, letters FROM tokens JOIN vocabulary USING (id) ORDER BY pos) GROUP BY text
+SELECT text, string_agg(letters, '' ORDER BY pos) AS letters FROM tokens JOIN vocabulary USING (id) GROUP BY text
 """
 
 
@@ -117,7 +115,7 @@ class Codec:
         self.split = regex.compile(SPLIT_PATTERN)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype="int32")
         self.packed: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB", "temp_directory": ""})
         cuts = [
             (self.ranks[t[:i]], self.ranks[t[i:]], rank)
             for t, rank in self.ranks.items()
