@@ -24,7 +24,7 @@ BODIES = [
     (f'{{"issues":[{A}]}},{{"issues":[{B}]}}', "bad_page", []),
     (f'{{"issues":[{ISSUE % (1, ",%s:1,%s:2")},{B}]}}' % (('"twice"',) * 2), "open", ["malformed", None]),
     (f'{{"issues":["{{}}",{B},3,null,"x"]}}', "open", ["malformed", None, "malformed", "malformed", "malformed"]),
-    ('{"issues":[]}', "empty_page", []),
+    ('{"issues":[]}', "empty_page", []), ('{"issues":[]}] <html>', "bad_page", []), ('{"issues":[]}} {"a":1}', "bad_page", []),
     ('{"issues":{}}', "bad_page", []), ("[]", "bad_page", []), ("", "bad_page", []), (None, "bad_page", []),
 ]
 

@@ -10,14 +10,18 @@ null, which would hide malformed issues.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A member name that no response has.
+AFTER_BODY = "ticketlake_end_of_body"
+
 
 def parse_response(body: Column) -> Column:
     """struct<issues: array<string>, total: string> of a response that is one JSON object, else null.
 
-    issues is null unless the object holds an array of that name.  Read as the only element of an
-    array, the body cannot be followed by other text."""
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<issues: array<string>, total: string>>")
-    return F.when(F.size(listed) == 1, F.element_at(listed, 1))
+    issues is null unless the object holds an array of that name.  The body is read as a member of a larger
+    object, and counts only if that object's last member is found right behind it."""
+    closed = F.concat(F.lit('{"page":'), body, F.lit(f',"{AFTER_BODY}":1}}'))
+    parsed = F.from_json(closed, f"page struct<issues: array<string>, total: string>, {AFTER_BODY} int")
+    return F.when(parsed[AFTER_BODY] == 1, parsed["page"])
 
 
 def issue_texts(body: Column, issues: Column) -> Column:

@@ -89,3 +89,46 @@ def families(edges: DataFrame) -> DataFrame:
     named = keys.join(roots, "ticket_id", "left").select("ticket_id", F.coalesce("root", "ticket_id").alias("family"))
     sizes = named.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
     return named.join(sizes, "family").select("ticket_id", "family", "members")
+
+
+def _spread_smallest(links: DataFrame) -> DataFrame:
+    """(node, low) for every node of the directed `links` (src, dst), low being the smallest node that
+    leads to it, itself included."""
+    lows = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("low", F.col("node")).checkpoint()
+    while True:
+        offered = links.join(lows, F.col("src") == F.col("node")).groupBy("dst").agg(F.min("low").alias("offer"))
+        lows = lows.select("node", "low").join(offered, F.col("node") == F.col("dst"), "left").select(
+            "node", F.least("low", "offer").alias("low"), (F.col("offer") < F.col("low")).alias("changed")
+        ).checkpoint()
+        if lows.where("changed").isEmpty():
+            return lows.select("node", "low")
+
+
+def rings(edges: DataFrame) -> DataFrame:
+    """Keys of `edges` (ticket_id, target) that lead back to themselves, with their ring, named after its
+    smallest key, and its number of keys.  Keys that lead to each other share a ring.
+
+    Each round finds for every key the smallest one that leads to it.  Where this key can be reached back, it
+    is the smallest of a ring.  Links between keys with different smallest ones are on no ring and go,
+    as do those of the rings found, until none are left."""
+    spark = edges.sparkSession
+    work_dir(spark)
+    links = edges.where("target IS NOT NULL").select(F.col("ticket_id").alias("src"), F.col("target").alias("dst")).distinct()
+    found = spark.createDataFrame([], "ticket_id string, ring string")
+    while True:
+        # A link on a ring has a link before it and one behind it.
+        links = links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+        links = links.join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").checkpoint()
+        if links.isEmpty():
+            break
+        lows = _spread_smallest(links)
+        inside = links.join(lows.toDF("src", "ring"), "src").join(lows.toDF("dst", "ring"), ["dst", "ring"]).checkpoint()
+        reached = newest = inside.where("dst = ring").select(F.col("src").alias("node"), "ring").distinct().checkpoint()
+        while not newest.isEmpty():
+            back = inside.join(newest.withColumnRenamed("node", "dst"), ["dst", "ring"]).select(F.col("src").alias("node"), "ring")
+            newest = back.distinct().join(reached, ["node", "ring"], "left_anti").checkpoint()
+            reached = reached.unionByName(newest)
+        found = found.unionByName(reached.select(F.col("node").alias("ticket_id"), "ring")).checkpoint()
+        done = reached.select("node").unionByName(inside.select(F.col("ring").alias("node"))).distinct()
+        links = inside.join(done.toDF("src"), "src", "left_anti").join(done.toDF("dst"), "dst", "left_anti").select("src", "dst")
+    return found.join(found.groupBy("ring").agg(F.count("*").alias("members")), "ring").select("ticket_id", "ring", "members")

@@ -200,3 +200,41 @@ def dropped_from_search(table: DataFrame, elements: DataFrame, runs: DataFrame,
             F.coalesce(F.col("latest_run_complete"), F.lit(True)).alias("latest_run_complete"),
         )
     )
+
+
+def utc_day(instant):
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
+def due_date_states(table: DataFrame, rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The state each ticket of `table` had when it was due: that of the last run started by then.
+
+    Only the latest such run of a ticket is kept while its states are added up, so an often returned
+    ticket makes no large group."""
+    due = table.where(F.col("due_date").isNotNull()).select("ticket_id", "due_date")
+    states = run_states(rows).join(runs.select("run_id", "started_at"), "run_id")
+    in_time = states.join(due, "ticket_id").where(utc_day(F.col("started_at")) <= F.col("due_date"))
+    last = in_time.groupBy("ticket_id").agg(F.max_by(
+        F.struct("run_id", F.col("started_at").alias("seen_at"), "st.ticket_status", "st.assignee", "st.resolution"),
+        F.struct("started_at", "run_id"),
+    ).alias("last"))
+    return due.join(last, "ticket_id", "left").select("ticket_id", "due_date", "last.*")
+
+
+def time_in_status(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per project and status: how many stays in it have ended, how long they took, and how many go on.
+
+    A stay lasts from the run that first shows the status to the first later run that shows another."""
+    ticket = Window.partitionBy("ticket_id").orderBy("started_at", "run_id")
+    seen = run_states(rows).join(runs.select("run_id", "project_key", "started_at"), "run_id").select(
+        "ticket_id", "run_id", "project_key", "started_at", F.struct("st.ticket_status").alias("status")
+    )
+    begun = seen.withColumn("before", F.lag("status").over(ticket)).where(~F.col("status").eqNullSafe(F.col("before")))
+    end = F.lead("started_at").over(ticket)
+    days = (F.unix_micros(end) - F.unix_micros("started_at")) / 86_400_000_000
+    stays = begun.select("project_key", "status.ticket_status", days.alias("days"))
+    return stays.groupBy("project_key", "ticket_status").agg(
+        F.count("days").alias("ended"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days"),
+        F.count_if(F.col("days").isNull()).alias("ongoing"),
+    )

@@ -39,9 +39,10 @@ LINK_TYPE = "array<struct<type: struct<outward: string>, outwardIssue: struct<ke
 
 
 def page_issues(pages: DataFrame) -> DataFrame:
-    """Adds `issues` (the JSON text of each issue, null unless the body is a JSON object holding an
-    issues array) to landed rows without a transport error."""
-    parsed = pages.where(F.col("error").isNull()).withColumn("issues", parse_response(F.col("body"))["issues"])
+    """Adds `issues` to landed rows: the JSON text of each issue, null if there was a transport error or
+    the body is not a JSON object holding an issues array."""
+    issues = F.when(F.col("error").isNull(), parse_response(F.col("body"))["issues"])
+    parsed = pages.withColumn("issues", issues)
     return parsed.withColumn("issues", issue_texts(F.col("body"), F.col("issues")))
 
 
@@ -81,17 +82,17 @@ TYPED = {
 }
 
 
-def _explode_elements(readable: DataFrame) -> DataFrame:
+def _explode_elements(pages: DataFrame) -> DataFrame:
     """One row per issue element, with each read field pulled out as its own VARIANT column.
 
     The work is split over several projections so that every JSON value is read once and then
     reused; Spark keeps a projection separate when merging it would repeat an expensive expression.
     """
-    lineage = [*PAGE_KEY, "member", "fetched_at", "readable"]
+    lineage = [*PAGE_KEY, "member", "fetched_at", "readable", "failure"]
     fields = [c for c in REQUESTED_COLUMNS if c not in ("key", "problem")]
     # posexplode_outer keeps one marker row (pos null) for a page with no issues, so that an
     # empty later version of a page still supersedes an earlier one with issues.
-    x = readable.select(*lineage, "problem_field", F.posexplode_outer("issues").alias("pos", "text"))
+    x = pages.select(*lineage, "problem_field", F.posexplode_outer("issues").alias("pos", "text"))
     x = x.select("*", as_object(F.try_parse_json("text"), "key", "fields").alias("m"))
     x = x.select("*", F.col("m")["key"].alias("v_key"), F.col("m")["fields"].alias("v_fields")).withColumn(
         "f", as_object(F.col("v_fields"), *fields)
@@ -199,23 +200,34 @@ def _typed_fields() -> list:
 
 
 def latest_page_versions(elements: DataFrame) -> DataFrame:
-    """Keep the elements of the latest readable version of each page, one copy each.
+    """Keep the elements of the latest readable version of each page, and its failures, one copy each.
 
     One shuffle on the page key: the window finds the page's latest fetch time, and the
     de-duplication of identical copies reuses the same partitioning.
     """
     page = Window.partitionBy(*PAGE_KEY)
     latest = elements.withColumn("_latest", F.max(F.when(F.col("readable"), F.col("fetched_at"))).over(page))
-    return (
-        latest.where((F.col("fetched_at") == F.col("_latest")) & F.col("pos").isNotNull())
-        .drop("_latest", "readable")
-        .dropDuplicates([*PAGE_KEY, "pos"])
+    counts = (F.col("fetched_at") == F.col("_latest")) & F.col("pos").isNotNull()
+    return latest.where(counts | ~F.col("readable")).drop("_latest", "readable").dropDuplicates(
+        [*PAGE_KEY, "fetched_at", "pos"]
     )
 
 
 def issue_elements(pages: DataFrame, runs: DataFrame, allow_unassigned: bool = False,
                    raw: str = "rejected", link_type: str = BUG_LINK_TYPE) -> DataFrame:
-    """One row per issue element of the latest readable version of every landed page.
+    """One row per issue element of the latest readable version of every landed page; see
+    `landed_elements` for the columns."""
+    answered = landed_elements(pages.where(F.col("error").isNull()), runs, allow_unassigned, raw, link_type, failures=False)
+    return answered.where(F.col("pos").isNotNull())
+
+
+def landed_elements(pages: DataFrame, runs: DataFrame, allow_unassigned: bool = False, raw: str = "rejected",
+                    link_type: str = BUG_LINK_TYPE, failures: bool = True) -> DataFrame:
+    """The issue elements of the latest readable version of every landed page, and one row without a
+    position for every landed page that failed, all from one reading of the bodies.
+
+    The reject_reason of a failed page is fetch_error (raw holds the error text) or bad_page (raw holds
+    the body).  Without `failures` its texts are left out.
 
     Columns: run_id, member_pos, member, start_at, fetched_at, pos, issue_key, reject_reason,
     raw (element JSON text: for every element with raw='all', for rejected ones with
@@ -226,7 +238,12 @@ def issue_elements(pages: DataFrame, runs: DataFrame, allow_unassigned: bool = F
     """
     fields = runs.select("run_id", "problem_field")
     parsed = page_issues(pages.join(fields, "run_id", "left"))
-    x = _explode_elements(parsed.withColumn("readable", F.col("issues").isNotNull()))
+    failure = F.when(F.col("error").isNotNull(), F.struct(F.lit("fetch_error").alias("reason"), F.col("error").alias("raw")))
+    failure = failure.when(F.col("issues").isNull(), F.struct(F.lit("bad_page").alias("reason"), F.col("body").alias("raw")))
+    x = _explode_elements(parsed.select(
+        "*", F.col("issues").isNotNull().alias("readable"),
+        (failure if failures else F.lit(None).cast("struct<reason: string, raw: string>")).alias("failure"),
+    ))
     reason = _reject_reason(allow_unassigned, link_type)
     if raw == "all":
         raw_text = F.col("text")
@@ -242,8 +259,8 @@ def issue_elements(pages: DataFrame, runs: DataFrame, allow_unassigned: bool = F
         "readable",
         "pos",
         F.when(F.col("m").isNotNull(), as_string(F.col("v_key"))).alias("issue_key"),
-        F.col("reason").alias("reject_reason"),
-        raw_text.alias("raw"),
+        F.when(F.col("readable"), F.col("reason")).otherwise(F.col("failure.reason")).alias("reject_reason"),
+        F.when(F.col("readable"), raw_text).otherwise(F.col("failure.raw")).alias("raw"),
         *_typed_fields(),
     )
     return latest_page_versions(out)

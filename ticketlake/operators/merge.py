@@ -87,6 +87,27 @@ def upsert(store: DataFrame, collapsed: DataFrame) -> DataFrame:
     return j.select("ticket_id", *[F.col("m")[c].alias(c) for c in TICKET_COLUMNS[1:]])
 
 
+def changed_rows(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of `upsert` for the tickets of a collapsed batch.
+
+    `batch` is read several times and should be a written table.  Of the stored table, only the kept columns
+    of its tickets are joined."""
+    kept = [F.col(c).alias(f"stored_{c}") for c in KEPT_COLUMNS]
+    stored = store.join(batch.select("ticket_id"), "ticket_id", "left_semi").select("ticket_id", *kept, F.lit(True).alias("known"))
+    return batch.join(stored, "ticket_id", "left").select(*[
+        F.when(F.col("known"), F.col(f"stored_{c}")).otherwise(F.col(c)).alias(c) if c in KEPT_COLUMNS else F.col(c)
+        for c in TICKET_COLUMNS
+    ])
+
+
+def untouched_rows(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of `upsert` for stored tickets that the batch lacks.
+
+    While the ids of the batch are small enough to broadcast, these rows are only read and written, never
+    shuffled."""
+    return store.join(batch.select("ticket_id"), "ticket_id", "left_anti").select(*TICKET_COLUMNS)
+
+
 def upsert_outcomes(store: DataFrame, collapsed: DataFrame) -> DataFrame:
     """inserted / updated / untouched per ticket, whether its row changed, and its batch rows."""
     j = upsert_joined(store, collapsed)

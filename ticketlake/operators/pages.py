@@ -235,12 +235,6 @@ def run_summary(facts: DataFrame, elements: DataFrame) -> DataFrame:
     )
 
 
-def page_rejects(pages: DataFrame) -> DataFrame:
-    """One reject per distinct landed row that failed: fetch_error (raw = error text) or bad_page
-    (raw = body).  Raw text is kept only for failed rows, before the de-duplicating shuffle."""
-    return failed_pages(page_facts(pages, keep_body=True))
-
-
 def failed_pages(facts: DataFrame) -> DataFrame:
     """The rejects among page facts that carry their raw text."""
     return facts.where(F.col("status").isin("fetch_error", "bad_page")).select(

@@ -7,6 +7,8 @@ plans a sort-merge join; adaptive execution re-plans on the sizes it observes.
 
 from functools import reduce
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -306,3 +308,16 @@ def _with_size_after(loads: DataFrame) -> DataFrame:
         "run_id", "table_name", "inserted", "updated",
         (F.col("at_first") + F.col("carried") + F.sum("inserted").over(in_bin)).alias("rows_after"),
     )
+
+
+def labels_used_together(tickets: DataFrame, min_share: float = 0.0001) -> DataFrame:
+    """Sets of two or more labels that at least two tickets and `min_share` of all labelled ones carry."""
+    from pyspark.ml.fpm import FPGrowth
+
+    labelled = tickets.where("labels IS NOT NULL").select(F.array_distinct(F.array_compact("labels")).alias("items"))
+    total = labelled.count()
+    least = max(2, math.ceil(min_share * total))
+    # The model takes a share and rounds it up to a number of tickets.
+    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(1, total)))
+    sets = model.fit(labelled).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= least))
+    return sets.select(F.array_sort("items").alias("labels"), F.col("freq").alias("tickets"))

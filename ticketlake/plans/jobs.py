@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import graph, history, merge, pages, reports, search
+from ticketlake.operators import chats, graph, history, merge, pages, people, reports, search
+from ticketlake.operators.issues import landed_elements
 from ticketlake.plans.inputs import SyncInputs, first_team
 from ticketlake.plans.sync import SyncTargets, rejects, sync
 from ticketlake.schemas import ARRIVAL, TICKET_COLUMNS
@@ -158,7 +159,10 @@ def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Run the batch sync and report its searches.  The rows it wrote to each table are kept beside
+    them, see `SyncTargets.written_rows`."""
     inp = SyncInputs(spark, root)
+    _sync_into_scratch(spark, inp, "sync")
     return pages.run_summary(inp.facts, inp.all_elements)
 
 
@@ -253,7 +257,7 @@ def sync_strict_gate(spark: SparkSession, root: str) -> DataFrame:
 def sync_load_report(spark: SparkSession, root: str) -> DataFrame:
     """What each run loads into each table, were the runs loaded one after another."""
     inp = SyncInputs(spark, root)
-    bad = rejects(inp.pages, inp.all_elements).select("run_id", F.struct("member_pos", "start_at", "fetched_at", "pos").alias("id"))
+    bad = rejects(landed_elements(inp.pages, inp.runs)).select("run_id", F.struct("member_pos", "start_at", "fetched_at", "pos").alias("id"))
     return reports.load_report(inp.runs, {
         "employee": (
             inp.people.select("run_id", F.col("employee_id").alias("id")).where("id IS NOT NULL"),
@@ -391,6 +395,37 @@ def utc_shifted_dates(spark: SparkSession, root: str) -> DataFrame:
     return reports.utc_shifted_dates(SyncInputs(spark, root).accepted)
 
 
+def due_date_states(spark: SparkSession, root: str) -> DataFrame:
+    inp = SyncInputs(spark, root)
+    return history.due_date_states(inp.ticket_table, inp.rows, inp.runs)
+
+
+def time_in_status(spark: SparkSession, root: str) -> DataFrame:
+    inp = SyncInputs(spark, root)
+    return history.time_in_status(inp.rows, inp.runs)
+
+
+def bug_link_rings(spark: SparkSession, root: str) -> DataFrame:
+    return graph.rings(reports.bug_link_edges(SyncInputs(spark, root).ticket_table))
+
+
+def duplicate_people(spark: SparkSession, root: str) -> DataFrame:
+    return people.duplicate_people(SyncInputs(spark, root).employee_table)
+
+
+def labels_used_together(spark: SparkSession, root: str, min_share: float = 0.0001) -> DataFrame:
+    return reports.labels_used_together(SyncInputs(spark, root).ticket_table, min_share)
+
+
+def ticket_report(spark: SparkSession, root: str) -> DataFrame:
+    inp = SyncInputs(spark, root)
+    return people.ticket_report(inp.ticket_table, inp.employee_table, inp.members)
+
+
+def chat_turn_repairs(spark: SparkSession, root: str) -> DataFrame:
+    return chats.chat_turn_repairs(read_table(spark, root, "chat_turns"))
+
+
 # ---------------------------------------------------------------- landing and the streaming sync
 
 def land_search_pages(spark: SparkSession, root: str) -> DataFrame:

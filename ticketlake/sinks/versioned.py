@@ -35,6 +35,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern finds."""
+    fs, p, _ = _jvm_fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(p) or []]
+
+
 def complete_folders(spark: SparkSession, path: str) -> dict[str, int]:
     """The folders in `path` that hold Spark's commit marker, and its time in milliseconds."""
     fs, _, jvm = _jvm_fs(spark, path)
@@ -101,12 +107,10 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.path(v))
 
-    def write(self, df: DataFrame, version: int, cluster_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, version: int) -> str:
         """Write `df` as `version`.  A folder left by an interrupted attempt at the same version
         holds no _SUCCESS marker and is overwritten; a complete version is never rewritten."""
         if self.has(version):
             return self.path(version)
-        if cluster_by:
-            df = df.repartition(*cluster_by).sortWithinPartitions(*cluster_by)
         df.write.mode("overwrite").parquet(self.path(version))
         return self.path(version)
