@@ -1,22 +1,27 @@
 """Byte-level BPE encoding and decoding, run as DuckDB queries inside Spark tasks.
 
 Each task splits its texts into pieces, and a recursive query merges the pieces it has not met
-before.  In every round the token positions of each unfinished piece become rows that are joined with
-the merge table, and the leftmost pair of lowest rank becomes one token, until no pair
-is left.  Decoding joins token ids with the vocabulary and concatenates the bytes by position.
+before.  In every round the token positions of all unfinished pieces become rows that are joined with
+the table of token pairs, and pairs of lowest rank become one token, until no pair is left.  Decoding
+joins token ids with the vocabulary and concatenates the bytes by position.
 
-The merge table holds every way to cut a token into two other tokens, so a pair merges exactly when
+The table of pairs covers every way to cut a token into two other tokens, so a pair merges exactly when
 its joined bytes are a token, as in the tiktoken library.
 
-Long pieces (runs of one character, words without spaces) would take a round for each merge.  They
-contract all places of the lowest pair at once, except where the merged token can take part in a
-pair of lower rank, which would have to merge first.
+Merging only the leftmost pair of lowest rank would take a round for each merge, too many for words of
+thousands of letters.  Two rules bring the rounds down to a handful for pieces of any length:
+
+- Between two tokens that no token of the vocabulary can ever span, a piece is cut in two, and each
+  part merges its own leftmost pair of lowest rank.
+- A pair merges at once, whatever its rank, if every token that could take away one of its halves has
+  a higher rank.  In a row of overlapping pairs of one rank, as in "aaaa", every second pair merges.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,61 +38,55 @@ ASCII_SPLIT = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 )
 
-#: Pieces of more bytes than this contract all places of a pair at once.
-LONG_PIECE = 64
-#: Pieces and tokens that one DuckDB query takes; they bound its memory.
-PIECES_PER_QUERY = 50_000
+#: Bytes of the pieces, and tokens, that one DuckDB query takes; they bound its memory.  A longer piece is
+#: taken alone: one of a million bytes needs 2 to 3 seconds and 300 MB.
+BYTES_PER_QUERY = 100_000
 TOKENS_PER_QUERY = 100_000
 #: Texts that are split, encoded or decoded together.
 TEXTS_PER_STEP = 500
 #: Encoded pieces that a Python worker remembers before it starts anew; each takes up to 1 kB.
 REMEMBERED_PIECES = 120_000
 
-MERGE_PIECES = """
-WITH RECURSIVE state(piece, ids, done) AS (
-    SELECT piece, ids, false FROM pieces
-    UNION ALL
-    SELECT s.piece,
-           CASE WHEN b.best IS NULL THEN s.ids
-                ELSE s.ids[:(b.best & 4294967295) - 1] || [(b.best >> 32)::INT] || s.ids[(b.best & 4294967295) + 2:] END,
-           b.best IS NULL
-    FROM (SELECT * FROM state WHERE NOT done) s
-    LEFT JOIN (
-        SELECT piece, min((merged::BIGINT << 32) | spot) AS best
-        FROM (SELECT piece, unnest(ids[:-2]) AS l, unnest(ids[2:]) AS r, unnest(range(1, len(ids))) AS spot
-              FROM state WHERE NOT done) p
-        JOIN merges m ON m.l = p.l AND m.r = p.r
-        GROUP BY piece
-    ) b ON b.piece = s.piece
-)
-SELECT piece, ids FROM state WHERE done
-"""
+#: Stands for the rank of a pair that is no token.
+NO_RANK = 2**31 - 1
 
-MERGE_LONG_PIECES = """
-WITH RECURSIVE state(piece, ids, done) AS (
-    SELECT piece, ids, false FROM pieces
+MERGE_PIECES = f"""
+WITH RECURSIVE state(part, pos, id, done) AS (
+    SELECT part, pos, id, false FROM tokens
     UNION ALL
-    (WITH pairs AS (
-        SELECT p.piece, spot, merged, one_by_one, min(merged) OVER (PARTITION BY p.piece) AS best
-        FROM (SELECT piece, unnest(ids[:-2]) AS l, unnest(ids[2:]) AS r, unnest(range(1, len(ids))) AS spot
-              FROM state WHERE NOT done) p
-        JOIN merges m ON m.l = p.l AND m.r = p.r
-    ), places AS (
-        SELECT piece, spot, merged, one_by_one, row_number() OVER (PARTITION BY piece ORDER BY spot) AS nth
-        FROM pairs WHERE merged = best
-    ), linked AS (  -- overlapping places follow each other; every second one merges
-        SELECT *, row_number() OVER (PARTITION BY piece, spot - nth ORDER BY spot) AS link FROM places
+    (WITH neighbours AS (
+        SELECT part, pos, id, lead(id) OVER (PARTITION BY part ORDER BY pos) AS next FROM state WHERE NOT done
+    ), ranked AS (  -- each token with the pair that it begins
+        SELECT part, pos, id, coalesce(merged, {NO_RANK}) AS merged, coalesce(by_left, {NO_RANK}) AS by_left,
+               coalesce(by_right, {NO_RANK}) AS by_right, l IS NULL AS ends_part
+        FROM neighbours LEFT JOIN pairs ON l = id AND r = next
+    ), compared AS (
+        SELECT *, row_number() OVER part_order AS spot, lag(ends_part, 1, true) OVER part_order AS starts_part,
+               lag(by_left, 1, {NO_RANK}) OVER part_order AS left_rival,
+               lead(by_right, 1, {NO_RANK}) OVER part_order AS right_rival,
+               min(merged::BIGINT << 32 | pos) OVER (PARTITION BY part) AS lowest
+        FROM ranked WINDOW part_order AS (PARTITION BY part ORDER BY pos)
+    ), unrivalled AS (  -- overlapping ones follow each other and have the same rank
+        SELECT part, pos, merged < left_rival AS free,
+               spot - row_number() OVER (PARTITION BY part ORDER BY pos) AS chain
+        FROM compared WHERE merged < {NO_RANK} AND merged <= left_rival AND merged <= right_rival
+    ), linked AS (
+        SELECT pos, first_value(free) OVER in_chain AS free, row_number() OVER in_chain AS link
+        FROM unrivalled WINDOW in_chain AS (PARTITION BY part, chain ORDER BY pos)
     ), chosen AS (
-        SELECT piece, spot, merged FROM linked WHERE if(one_by_one, nth = 1, link % 2 = 1)
-    ), tokens AS (
-        SELECT piece, unnest(ids) AS token, unnest(range(1, len(ids) + 1)) AS spot FROM state WHERE NOT done
+        SELECT pos FROM linked WHERE free AND link % 2 = 1
+        UNION
+        SELECT lowest & 4294967295 FROM compared WHERE lowest >> 32 < {NO_RANK}
+    ), merging AS (
+        SELECT c.*, chosen.pos IS NOT NULL AS merges FROM compared c LEFT JOIN chosen ON chosen.pos = c.pos
+    ), placed AS (
+        SELECT *, lag(merges, 1, false) OVER part_order AS absorbed,
+               max(if(starts_part, pos, 0)) OVER part_order AS new_part
+        FROM merging WINDOW part_order AS (PARTITION BY part ORDER BY pos)
     )
-    SELECT t.piece, list(coalesce(c.merged, t.token) ORDER BY t.spot), count(c.piece) = 0
-    FROM tokens t LEFT JOIN chosen c ON c.piece = t.piece AND c.spot = t.spot
-    WHERE NOT EXISTS (FROM chosen x WHERE x.piece = t.piece AND x.spot = t.spot - 1)
-    GROUP BY t.piece)
+    SELECT new_part, pos, if(merges, merged, id), lowest >> 32 = {NO_RANK} FROM placed WHERE NOT absorbed)
 )
-SELECT piece, ids FROM state WHERE done
+SELECT pos, id FROM state WHERE done ORDER BY pos
 """
 
 DECODE = """
@@ -103,6 +102,41 @@ def load_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def neighbour_ranks(ranks: dict[bytes, int]) -> dict[str, pa.Array]:
+    """Every two tokens l and r that can be neighbours inside a longer token, or form one, with
+
+    - merged: the rank of l and r joined,
+    - by_left: the lowest rank of a token that takes r away from its right neighbour, by joining it with
+      a token that ends with l,
+    - by_right: the lowest rank of a token that joins l with a token that begins with r;
+
+    each is NO_RANK if there is none."""
+    found: dict[int, int] = {}
+    columns = [array("i") for _ in range(5)]
+    lefts, rights, merged, by_left, by_right = columns
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            if token[:cut] not in ranks or token[cut:] not in ranks:
+                continue
+            ends = [k for k in range(cut) if token[k:cut] in ranks]
+            begins = [k for k in range(len(token), cut, -1) if token[cut:k] in ranks]
+            for start in ends:
+                for end in begins:
+                    left, right = ranks[token[start:cut]], ranks[token[cut:end]]
+                    row = found.setdefault(left << 32 | right, len(lefts))
+                    if row == len(lefts):
+                        for column, value in zip(columns, (left, right, NO_RANK, NO_RANK, NO_RANK)):
+                            column.append(value)
+                    if end == len(token):
+                        by_left[row] = min(by_left[row], rank)
+                    if start == 0:
+                        by_right[row] = min(by_right[row], rank)
+                        if end == len(token):
+                            merged[row] = rank
+    names = ("l", "r", "merged", "by_left", "by_right")
+    return {name: pa.array(memoryview(column), pa.int32()) for name, column in zip(names, columns)}
+
+
 class Codec:
     """Encodes and decodes in one Python worker, with the vocabulary in a DuckDB database in memory."""
 
@@ -115,17 +149,8 @@ class Codec:
         self.split = regex.compile(SPLIT_PATTERN)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype="int32")
         self.packed: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB", "temp_directory": ""})
-        cuts = [
-            (self.ranks[t[:i]], self.ranks[t[i:]], rank)
-            for t, rank in self.ranks.items()
-            for i in range(1, len(t))
-            if t[:i] in self.ranks and t[i:] in self.ranks
-        ]
-        earlier = {part for left, right, rank in cuts for part in (left, right) if rank < part}
-        left, right, merged = (pa.array(c, pa.int32()) for c in zip(*cuts))
-        one_by_one = pa.array([rank in earlier for _, _, rank in cuts])
-        self._store("merges", {"l": left, "r": right, "merged": merged, "one_by_one": one_by_one})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "2GB", "temp_directory": ""})
+        self._store("pairs", neighbour_ranks(self.ranks))
         # Byte b is kept as the character 256 + b, so any bytes make a valid string.
         letters = ["".join(chr(256 + b) for b in t) for t in self.ranks]
         self._store("vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "letters": pa.array(letters)})
@@ -135,37 +160,38 @@ class Codec:
         self.db.execute(f"CREATE TABLE {name} AS FROM given")
         self.db.unregister("given")
 
-    def _merge(self, pieces: list[str], query: str) -> None:
+    def _merge(self, pieces: list[str]) -> None:
         import numpy as np
 
         raw = [p.encode() for p in pieces]
         starts = np.cumsum([0, *map(len, raw)], dtype="int32")
-        tokens = self.bytes[np.frombuffer(b"".join(raw), dtype="uint8")]
-        self.db.register("pieces", pa.table({
-            "piece": np.arange(len(raw), dtype="int32"), "ids": pa.ListArray.from_arrays(starts, tokens),
+        self.db.register("tokens", pa.table({
+            "part": np.repeat(starts[:-1], np.diff(starts)), "pos": np.arange(starts[-1], dtype="int32"),
+            "id": self.bytes[np.frombuffer(b"".join(raw), dtype="uint8")],
         }))
-        merged = self.db.sql(query).to_arrow_table().combine_chunks()
-        self.db.unregister("pieces")
-        ids = merged.column("ids").combine_chunks()
-        values, ends = ids.values.to_numpy().astype("<u4").tobytes(), (ids.offsets.to_numpy() * 4).tolist()
-        for piece, start, end in zip(merged.column("piece").to_pylist(), ends, ends[1:]):
-            self.packed[pieces[piece]] = values[start:end]
+        merged = self.db.sql(MERGE_PIECES).fetchnumpy()
+        self.db.unregister("tokens")
+        values, ends = merged["id"].astype("<u4").tobytes(), (np.searchsorted(merged["pos"], starts) * 4).tolist()
+        for piece, start, end in zip(pieces, ends, ends[1:]):
+            self.packed[piece] = values[start:end]
 
     def _learn(self, pieces: set[str]) -> None:
         """Make `packed` hold the ids of every piece in `pieces`."""
         if len(self.packed) > REMEMBERED_PIECES:
             self.packed.clear()
-        short, long = [], []
+        unknown, size = [], 0
         for piece in pieces - self.packed.keys():
             raw = piece.encode()
             if raw in self.ranks:
                 self.packed[piece] = self.ranks[raw].to_bytes(4, "little")
-            else:
-                (long if len(raw) > LONG_PIECE else short).append(piece)
-        for k in range(0, len(short), PIECES_PER_QUERY):
-            self._merge(short[k:k + PIECES_PER_QUERY], MERGE_PIECES)
-        for piece in long:
-            self._merge([piece], MERGE_LONG_PIECES)
+                continue
+            if unknown and size + len(raw) > BYTES_PER_QUERY:
+                self._merge(unknown)
+                unknown, size = [], 0
+            unknown.append(piece)
+            size += len(raw)
+        if unknown:
+            self._merge(unknown)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(ASCII_SPLIT if t.isascii() else self.split).findall(t) if t else [] for t in texts]
