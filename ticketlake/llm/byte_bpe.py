@@ -29,6 +29,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.llm.workers import release_memory
+
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -55,36 +57,33 @@ WITH RECURSIVE state(part, pos, id, done) AS (
     SELECT part, pos, id, false FROM tokens
     UNION ALL
     (WITH neighbours AS (
-        SELECT part, pos, id, lead(id) OVER (PARTITION BY part ORDER BY pos) AS next FROM state WHERE NOT done
+        SELECT part, pos, id, if(lead(part) OVER by_pos = part, lead(id) OVER by_pos, NULL) AS next
+        FROM state WHERE NOT done WINDOW by_pos AS (ORDER BY pos)
     ), ranked AS (  -- each token with the pair that it begins
         SELECT part, pos, id, coalesce(merged, {NO_RANK}) AS merged, coalesce(by_left, {NO_RANK}) AS by_left,
                coalesce(by_right, {NO_RANK}) AS by_right, l IS NULL AS ends_part
         FROM neighbours LEFT JOIN pairs ON l = id AND r = next
     ), compared AS (
-        SELECT *, row_number() OVER part_order AS spot, lag(ends_part, 1, true) OVER part_order AS starts_part,
-               lag(by_left, 1, {NO_RANK}) OVER part_order AS left_rival,
-               lead(by_right, 1, {NO_RANK}) OVER part_order AS right_rival,
-               min(merged::BIGINT << 32 | pos) OVER (PARTITION BY part) AS lowest
-        FROM ranked WINDOW part_order AS (PARTITION BY part ORDER BY pos)
+        SELECT *, row_number() OVER by_pos AS spot, lag(ends_part, 1, true) OVER by_pos AS starts_part,
+               lag(by_left, 1, {NO_RANK}) OVER by_pos AS left_rival,
+               lead(by_right, 1, {NO_RANK}) OVER by_pos AS right_rival
+        FROM ranked WINDOW by_pos AS (ORDER BY pos)
+    ), lowest AS (
+        SELECT part, min(merged::BIGINT << 32 | pos) & 4294967295 AS pos FROM ranked WHERE merged < {NO_RANK} GROUP BY part
     ), unrivalled AS (  -- overlapping ones follow each other and have the same rank
-        SELECT part, pos, merged < left_rival AS free,
-               spot - row_number() OVER (PARTITION BY part ORDER BY pos) AS chain
+        SELECT pos, merged < left_rival AS free, spot - row_number() OVER (ORDER BY pos) AS chain
         FROM compared WHERE merged < {NO_RANK} AND merged <= left_rival AND merged <= right_rival
     ), linked AS (
         SELECT pos, first_value(free) OVER in_chain AS free, row_number() OVER in_chain AS link
-        FROM unrivalled WINDOW in_chain AS (PARTITION BY part, chain ORDER BY pos)
+        FROM unrivalled WINDOW in_chain AS (PARTITION BY chain ORDER BY pos)
     ), chosen AS (
-        SELECT pos FROM linked WHERE free AND link % 2 = 1
-        UNION
-        SELECT lowest & 4294967295 FROM compared WHERE lowest >> 32 < {NO_RANK}
-    ), merging AS (
-        SELECT c.*, chosen.pos IS NOT NULL AS merges FROM compared c LEFT JOIN chosen ON chosen.pos = c.pos
+        SELECT pos FROM linked WHERE free AND link % 2 = 1 UNION SELECT pos FROM lowest
     ), placed AS (
-        SELECT *, lag(merges, 1, false) OVER part_order AS absorbed,
-               max(if(starts_part, pos, 0)) OVER part_order AS new_part
-        FROM merging WINDOW part_order AS (PARTITION BY part ORDER BY pos)
+        SELECT part, c.pos, if(chosen.pos IS NULL, id, merged) AS id, lag(chosen.pos) OVER by_pos IS NOT NULL AS absorbed,
+               max(if(starts_part, c.pos, 0)) OVER by_pos AS new_part
+        FROM compared c LEFT JOIN chosen ON chosen.pos = c.pos WINDOW by_pos AS (ORDER BY c.pos)
     )
-    SELECT new_part, pos, if(merges, merged, id), lowest >> 32 = {NO_RANK} FROM placed WHERE NOT absorbed)
+    SELECT new_part, pos, id, part NOT IN (SELECT part FROM lowest) FROM placed WHERE NOT absorbed)
 )
 SELECT pos, id FROM state WHERE done ORDER BY pos
 """
@@ -216,10 +215,16 @@ class Codec:
 
 
 def _steps(batches: Iterator[pa.Array]) -> Iterator[list]:
-    """The values of `batches` in short lists; results of a whole batch would fill the worker's memory."""
+    """The values of `batches` in short lists; results of a whole batch would fill the worker's memory.
+
+    At the end, the worker forgets the pieces that it remembered, as its next task may be of another kind."""
     for batch in batches:
         for k in range(0, len(batch), TEXTS_PER_STEP):
             yield batch[k:k + TEXTS_PER_STEP].to_pylist()
+            release_memory()
+    for codec in _codecs.values():
+        codec.packed.clear()
+    release_memory()
 
 
 _codecs: dict[int, Codec] = {}

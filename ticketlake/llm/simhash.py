@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.llm.workers import release_memory
 from ticketlake.operators.graph import smallest_reachable
 from ticketlake.sinks.versioned import scratch_path, work_dir
 
@@ -56,8 +57,9 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            prints = [text_fingerprint(t, shingle_words) for t in batch.to_pylist()]
+            prints = [text_fingerprint(t.as_py(), shingle_words) for t in batch]
             yield pa.array([p - (p >> 63 << 64) for p in prints], pa.int64())
+            release_memory()
 
     return F.arrow_udf(batches, "long")(text)
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.llm.workers import release_memory
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count beside whole words; they cover inflected forms.
 STEMS = (3, 4, 5, 6, 7)
@@ -162,5 +164,6 @@ def toxicity(text: Column, model: Model) -> Column:
             for k in range(0, len(batch), TEXTS_PER_STEP):
                 scores += map(model.score, batch[k:k + TEXTS_PER_STEP].to_pylist())
             yield pa.array(scores, pa.float64())
+            release_memory()
 
     return F.arrow_udf(batches, "double")(text)
