@@ -160,7 +160,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     docs.select(
         F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), "source",
         count_words(F.col("text")).alias("size"), document_key().alias("key"),
-    ).write.parquet(path)
+    ).write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
     _, pieces = plan_mix(stored.select("row", "source", "size", "key"), **options)
     taken = pieces.groupBy("row", "pass").agg(F.min("slot").alias("slot"), F.max("last").alias("last"))
