@@ -12,8 +12,9 @@ from ticketlake.operators.pages import page_facts, run_summary
 from ticketlake.plans.inputs import SyncInputs
 from ticketlake.plans.sync import SyncTargets, sync
 from ticketlake.sinks.landing import land_pages, read_landing
-from ticketlake.sinks.versioned import scratch_path
+from ticketlake.sinks.versioned import matching_paths, scratch_path
 from ticketlake.sources.tables import read_landed_pages, table_path
+from ticketlake.streaming import sync_stream
 from ticketlake.streaming.sync_stream import StreamingSync
 
 
@@ -137,3 +138,18 @@ def test_a_batch_writes_only_what_it_changes(spark, odd):
     s.process(one_run, 1)
     assert list(s.tickets.whole.committed()) == [-1, 1]
     assert rows(s.ticket_table()) == before
+
+
+def test_a_batch_of_many_runs_keeps_its_logs_in_one_piece(spark, odd, monkeypatch):
+    monkeypatch.setattr(sync_stream, "FEW_RUNS", 3)
+    inp, s = _sync(spark, odd, "stream-many-runs")
+    again = read_landed_pages(spark, table_path(odd, "refetched_pages"))
+    for b, pages in enumerate([inp.pages.where("run_id > 3"), inp.pages.where("run_id <= 3"), again]):
+        s.process(pages, b)
+    folders = [len(matching_paths(spark, f"{s.root}/elements/batch={b}/run_id=*")) for b in range(2)]
+    assert folders == [0, 3]
+    targets = SyncTargets(spark, scratch_path(spark, "batch-many-runs"))
+    sync(spark, inp.pages.unionByName(again), inp.runs, inp.ticket_store, inp.employee_store, targets, version=0)
+    assert rows(s.ticket_table()) == rows(targets.ticket_table())
+    assert rows(s.employee_table()) == rows(targets.employee_table())
+    assert rows(s.reject_table()) == rows(targets.reject_table())
