@@ -11,10 +11,10 @@ from ticketlake.operators.issues import issue_elements
 from ticketlake.operators.pages import page_facts, run_summary
 from ticketlake.plans.inputs import SyncInputs
 from ticketlake.plans.sync import SyncTargets, sync
-from ticketlake.sinks.landing import land_pages, read_landing
+from ticketlake.sinks.landing import land_pages, landed_runs, read_landing
 from ticketlake.sinks.versioned import matching_paths, scratch_path
 from ticketlake.sources.tables import read_landed_pages, table_path
-from ticketlake.streaming import sync_stream
+from ticketlake.streaming import restart, sync_stream
 from ticketlake.streaming.sync_stream import StreamingSync
 
 
@@ -153,3 +153,20 @@ def test_a_batch_of_many_runs_keeps_its_logs_in_one_piece(spark, odd, monkeypatc
     assert rows(s.ticket_table()) == rows(targets.ticket_table())
     assert rows(s.employee_table()) == rows(targets.employee_table())
     assert rows(s.reject_table()) == rows(targets.reject_table())
+
+
+def test_a_replayed_run_is_looked_up_in_its_own_folder(spark, odd):
+    pages = SyncInputs(spark, odd).pages
+    landing = scratch_path(spark, "landing-replay")
+    land_pages(spark, pages, landing)
+    one_run = pages.where("run_id = 2")
+    held = landed_runs(spark, landing, one_run)
+    assert held.inputFiles() and all("/run_id=2/" in f for f in held.inputFiles())
+    assert rows(held) == rows(one_run)
+    assert landed_runs(spark, landing, one_run.withColumn("run_id", F.lit(10**6).cast("long"))) is None
+
+
+def test_restart_reads_many_runs_in_few_batches(spark, tmp_path):
+    for run in range(400):
+        (tmp_path / f"run_id={run}").mkdir()
+    assert restart.files_per_trigger(spark, str(tmp_path)) == 100
