@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 
 from ticketlake.plans.inputs import SyncInputs
 from ticketlake.sinks.landing import land_pages
-from ticketlake.sinks.versioned import scratch_path
+from ticketlake.sinks.versioned import list_dir, scratch_path
 from ticketlake.streaming.sync_stream import StreamingSync, run_available, start
 
-FILES_PER_TRIGGER = 5
+# The earlier half is read in about this many micro-batches, of a few files at least.
+BATCHES = 4
+LEAST_FILES = 5
 
 
-def stop_after_first_batch(sync: StreamingSync, landing: str, timeout_s: float = 600.0) -> None:
+def files_per_trigger(spark: SparkSession, landing: str) -> int:
+    """Files per micro-batch: a share of the landing's runs, so that more runs don't make more micro-batches."""
+    return max(LEAST_FILES, -(-len(list_dir(spark, landing)) // BATCHES))
+
+
+def stop_after_first_batch(sync: StreamingSync, landing: str, files: int, timeout_s: float = 600.0) -> None:
     """Start the stream and stop it as soon as one micro-batch has completed; the stop may fall
     in the middle of the next micro-batch, which the restart must then redo."""
-    q = start(sync, landing, FILES_PER_TRIGGER, processing_time="0 seconds")
+    q = start(sync, landing, files, processing_time="0 seconds")
     deadline = time.time() + timeout_s
     try:
         while time.time() < deadline and q.isActive:
@@ -43,10 +50,11 @@ def restarted_sync(spark: SparkSession, sf_dir: str) -> StreamingSync:
     cut = inp.pages.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
     land_pages(spark, inp.pages.where(F.col("landed_at") <= F.lit(cut)), landing)
     s = StreamingSync(spark, inp.runs, inp.ticket_store, inp.employee_store, f"{work}/state")
-    stop_after_first_batch(s, landing)
-    run_available(s, landing, FILES_PER_TRIGGER)
+    files = files_per_trigger(spark, landing)
+    stop_after_first_batch(s, landing, files)
+    run_available(s, landing, files)
     land_pages(spark, inp.pages.where(F.col("landed_at") > F.lit(cut)), landing)
-    run_available(s, landing, FILES_PER_TRIGGER * 20)
+    run_available(s, landing)
     return s
 
 
