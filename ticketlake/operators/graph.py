@@ -83,7 +83,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def families(edges: DataFrame) -> DataFrame:
     """Every key of `edges` (ticket_id, target) with its family: the keys that links connect, named after
     the smallest, and how many they are.  Edges without a target are ignored."""
+    work_dir(edges.sparkSession)
+    # Read more than once below; the edges may come from a whole sync.
     links = edges.where("target IS NOT NULL").select(F.col("ticket_id").alias("a"), F.col("target").alias("b"))
+    links = links.distinct().checkpoint()
     roots = smallest_reachable(links).withColumnRenamed("node", "ticket_id")
     keys = links.select(F.explode(F.array("a", "b")).alias("ticket_id")).distinct()
     named = keys.join(roots, "ticket_id", "left").select("ticket_id", F.coalesce("root", "ticket_id").alias("family"))
