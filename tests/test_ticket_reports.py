@@ -172,3 +172,21 @@ def test_log_of_a_stream_is_read_by_run(spark):
     }
     assert all("/run_id=1/" in f or "/run_id=3/" in f for f in chosen.inputFiles())
     assert log.read(runs=[99]).collect() == [] and log.read().count() == 12
+
+
+def test_families_and_label_sets_read_the_tickets_once(spark):
+    from ticketlake.operators.graph import families
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    counted = F.udf(count).asNondeterministic()
+    links = spark.range(6).select(counted(F.col("id").cast("string")).alias("ticket_id"), F.lit("0").alias("target"))
+    assert {r["members"] for r in families(links).collect()} == {6}
+    assert seen.value == 6
+    tickets = spark.range(6).select(F.array(counted(F.lit("a")), F.lit("b")).alias("labels"))
+    assert [(r["labels"], r["tickets"]) for r in reports.labels_used_together(tickets).collect()] == [(["a", "b"], 6)]
+    assert seen.value == 12

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.columns import date_prefix, strip_space
 from ticketlake.operators.issues import PEOPLE
 from ticketlake.schemas import BUG_LINK_TYPE, DEFAULT_RESOLUTION
+from ticketlake.sinks.versioned import scratch_path
 
 
 def unresolved(resolution: Column, default: str = DEFAULT_RESOLUTION) -> Column:
@@ -315,6 +316,10 @@ def labels_used_together(tickets: DataFrame, min_share: float = 0.0001) -> DataF
     from pyspark.ml.fpm import FPGrowth
 
     labelled = tickets.where("labels IS NOT NULL").select(F.array_distinct(F.array_compact("labels")).alias("items"))
+    # Written, as they are counted and then mined; the tickets may come from a whole sync.
+    path = scratch_path(tickets.sparkSession, "labelled")
+    labelled.write.parquet(path)
+    labelled = tickets.sparkSession.read.schema(labelled.schema).parquet(path)
     total = labelled.count()
     least = max(2, math.ceil(min_share * total))
     # The model takes a share and rounds it up to a number of tickets.
