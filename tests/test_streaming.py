@@ -11,8 +11,9 @@ from ticketlake.operators.issues import issue_elements
 from ticketlake.operators.pages import page_facts, run_summary
 from ticketlake.plans.inputs import SyncInputs
 from ticketlake.plans.sync import SyncTargets, sync
+from ticketlake.sinks import landing as landing_area
 from ticketlake.sinks.landing import land_pages, landed_runs, read_landing
-from ticketlake.sinks.versioned import matching_paths, scratch_path
+from ticketlake.sinks.versioned import list_dir, matching_paths, scratch_path
 from ticketlake.sources.tables import read_landed_pages, table_path
 from ticketlake.streaming import restart, sync_stream
 from ticketlake.streaming.sync_stream import StreamingSync
@@ -166,6 +167,24 @@ def test_a_replayed_run_is_looked_up_in_its_own_folder(spark, odd):
     assert landed_runs(spark, landing, one_run.withColumn("run_id", F.lit(10**6).cast("long"))) is None
 
 
+def test_a_stream_of_many_runs_reads_few_files(spark, odd, batch_tables, monkeypatch):
+    monkeypatch.setattr(landing_area, "FEW_RUNS", 3)
+    monkeypatch.setattr(landing_area, "RUNS_PER_BLOCK", 30)
+    s = jobs.streaming_sync(spark, odd)
+    landing = s.root.replace("/state", "/landing")
+    pages = SyncInputs(spark, odd).pages
+    blocks = {f"run_block={r[0] // 30}" for r in pages.select("run_id").distinct().collect()}
+    assert {n for n in list_dir(spark, landing) if "=" in n} == blocks
+    _assert_equals_batch(s, batch_tables)
+    # Replays of a few runs and of all runs add nothing, and a new run joins its block.
+    one_run = pages.where("run_id = 2")
+    assert rows(landed_runs(spark, landing, one_run)) == rows(one_run)
+    assert land_pages(spark, one_run, landing) == land_pages(spark, pages, landing) == 0
+    assert land_pages(spark, one_run.withColumn("run_id", F.lit(0).cast("long")), landing) == one_run.count()
+    assert {n for n in list_dir(spark, landing) if "=" in n} == blocks
+    assert read_landing(spark, landing).count() == pages.count() + one_run.count()
+
+
 def test_restart_reads_many_runs_in_few_batches(spark, tmp_path):
     for run in range(400):
         (tmp_path / f"run_id={run}").mkdir()

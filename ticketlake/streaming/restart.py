@@ -48,12 +48,12 @@ def restarted_sync(spark: SparkSession, sf_dir: str) -> StreamingSync:
     work = scratch_path(spark, "stream-restart")
     landing = f"{work}/landing"
     cut = inp.pages.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
-    land_pages(spark, inp.pages.where(F.col("landed_at") <= F.lit(cut)), landing)
+    land_pages(spark, inp.pages.where(F.col("landed_at") <= F.lit(cut)), landing, folder_per_run=False)
     s = StreamingSync(spark, inp.runs, inp.ticket_store, inp.employee_store, f"{work}/state")
     files = files_per_trigger(spark, landing)
     stop_after_first_batch(s, landing, files)
     run_available(s, landing, files)
-    land_pages(spark, inp.pages.where(F.col("landed_at") > F.lit(cut)), landing)
+    land_pages(spark, inp.pages.where(F.col("landed_at") > F.lit(cut)), landing, folder_per_run=False)
     run_available(s, landing)
     return s
 
