@@ -23,6 +23,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -136,32 +137,66 @@ def neighbour_ranks(ranks: dict[bytes, int]) -> dict[str, pa.Array]:
     return {name: pa.array(memoryview(column), pa.int32()) for name, column in zip(names, columns)}
 
 
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
+
+
+@lru_cache(maxsize=1)
+def packed_neighbours(rank_file: bytes) -> bytes:
+    """`neighbour_ranks` of a rank file in Arrow's stream format, about 6 MB for 50,000 tokens."""
+    table, sink = pa.table(neighbour_ranks(parse_ranks(rank_file))), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def share_neighbours(ranks: Broadcast) -> Broadcast:
+    """The table of token pairs, made once and not by every Python worker, which would take seconds and memory."""
+    return SparkSession.active().sparkContext.broadcast(packed_neighbours(ranks.value))
+
+
 class Codec:
-    """Encodes and decodes in one Python worker, with the vocabulary in a DuckDB database in memory."""
+    """Encodes and decodes in one Python worker, with the vocabulary in a DuckDB database in memory.
 
-    def __init__(self, rank_file: bytes):
-        import duckdb
+    The database is open only while there is work: its allocator keeps the memory of finished queries."""
+
+    def __init__(self, rank_file: bytes, neighbours: bytes | None = None):
         import numpy as np
         import regex
 
-        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
+        self.ranks = parse_ranks(rank_file)
         self.split = regex.compile(SPLIT_PATTERN)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype="int32")
         self.packed: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "2GB", "temp_directory": ""})
-        self._store("pairs", neighbour_ranks(self.ranks))
         # Byte b is kept as the character 256 + b, so any bytes make a valid string.
         letters = ["".join(chr(256 + b) for b in t) for t in self.ranks]
-        self._store("vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "letters": pa.array(letters)})
+        self.tables = {
+            "pairs": pa.ipc.open_stream(neighbours or packed_neighbours(rank_file)).read_all(),
+            "vocabulary": pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "letters": pa.array(letters)}),
+        }
+        self.db = None
+
+    def _open(self) -> None:
+        import duckdb
+
+        if self.db is None:
+            self.db = duckdb.connect(config={"threads": 1, "memory_limit": "2GB", "temp_directory": ""})
+            for name, table in self.tables.items():
+                self.db.register("given", table)
+                self.db.execute(f"CREATE TABLE {name} AS FROM given")
+                self.db.unregister("given")
 
-    def _store(self, name: str, columns: dict[str, pa.Array]) -> None:
-        self.db.register("given", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS FROM given")
-        self.db.unregister("given")
+    def rest(self) -> None:
+        """Forget the encoded pieces and close the database until the next text comes."""
+        self.packed.clear()
+        if self.db is not None:
+            self.db.close()
+            self.db = None
 
     def _merge(self, pieces: list[str]) -> None:
         import numpy as np
 
+        self._open()
         raw = [p.encode() for p in pieces]
         starts = np.cumsum([0, *map(len, raw)], dtype="int32")
         self.db.register("tokens", pa.table({
@@ -200,6 +235,7 @@ class Codec:
     def decode(self, packed: list[bytes | None]) -> list[bytes]:
         import numpy as np
 
+        self._open()
         text = np.repeat(np.arange(len(packed), dtype="int32"), [len(p or b"") // 4 for p in packed])
         ids = np.frombuffer(b"".join(p or b"" for p in packed), dtype="<u4").astype("int32")
         parts: list[list[bytes]] = [[] for _ in packed]
@@ -217,25 +253,25 @@ class Codec:
 def _steps(batches: Iterator[pa.Array]) -> Iterator[list]:
     """The values of `batches` in short lists; results of a whole batch would fill the worker's memory.
 
-    At the end, the worker forgets the pieces that it remembered, as its next task may be of another kind."""
+    At the end, the worker gives back what its codec can build anew, as its next task may be of another kind."""
     for batch in batches:
         for k in range(0, len(batch), TEXTS_PER_STEP):
             yield batch[k:k + TEXTS_PER_STEP].to_pylist()
             release_memory()
     for codec in _codecs.values():
-        codec.packed.clear()
+        codec.rest()
     release_memory()
 
 
 _codecs: dict[int, Codec] = {}
 
 
-def _codec(ranks: Broadcast) -> Codec:
+def _codec(ranks: Broadcast, neighbours: Broadcast) -> Codec:
     """The worker's codec for `ranks`, kept while Spark reuses the worker."""
     key = hash(ranks.value)
     if key not in _codecs:
         _codecs.clear()
-        _codecs[key] = Codec(ranks.value)
+        _codecs[key] = Codec(ranks.value, neighbours.value)
     return _codecs[key]
 
 
@@ -243,10 +279,11 @@ def encode(text: Column, ranks: Broadcast) -> Column:
     """The token ids of a text as little-endian unsigned 32-bit integers, in one binary value.
 
     Special tokens are never produced.  Null and empty texts give an empty value."""
+    neighbours = share_neighbours(ranks)
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _steps(batches):
-            yield pa.array(_codec(ranks).encode(texts), pa.binary())
+            yield pa.array(_codec(ranks, neighbours).encode(texts), pa.binary())
 
     return F.arrow_udf(encode_batches, "binary")(text)
 
@@ -254,10 +291,11 @@ def encode(text: Column, ranks: Broadcast) -> Column:
 def decode(ids: Column, ranks: Broadcast) -> Column:
     """The bytes that packed token ids stand for.  Null and empty values give no bytes, and ids
     that the vocabulary lacks add none."""
+    neighbours = share_neighbours(ranks)
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in _steps(batches):
-            yield pa.array(_codec(ranks).decode(packed), pa.binary())
+            yield pa.array(_codec(ranks, neighbours).decode(packed), pa.binary())
 
     return F.arrow_udf(decode_batches, "binary")(ids)
 
@@ -266,11 +304,12 @@ def round_trip(text: Column, ranks: Broadcast) -> Column:
     """`encode` and `decode` in one pass, as struct<ids binary, decoded binary>.
 
     One Python worker does both, with one vocabulary in its memory."""
+    neighbours = share_neighbours(ranks)
 
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _steps(batches):
-            ids = _codec(ranks).encode(texts)
-            both = pa.array(ids, pa.binary()), pa.array(_codec(ranks).decode(ids), pa.binary())
+            ids = _codec(ranks, neighbours).encode(texts)
+            both = pa.array(ids, pa.binary()), pa.array(_codec(ranks, neighbours).decode(ids), pa.binary())
             yield pa.StructArray.from_arrays(both, ["ids", "decoded"])
 
     return F.arrow_udf(code, "ids binary, decoded binary")(text)
